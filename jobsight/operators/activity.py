@@ -103,16 +103,16 @@ def stale_postings(raw: DataFrame, scraped: DataFrame, asof=None, days: int = 30
 
 
 STALE_POSTINGS_SQL = """
-with bound as (select max(scraped_at) as asof from scraped_postings),
+with bound as (select max(scraped_at) as as_of from scraped_postings),
 hist as (
   select job_link, max(scraped_at) as last_seen
   from scraped_postings, bound
-  where job_link is not null and scraped_at <= asof group by job_link
+  where job_link is not null and scraped_at <= as_of group by job_link
 )
 select l.job_link, h.last_seen
 from (select distinct job_link from raw_postings where job_link is not null) l
 left join hist h using (job_link), bound
-where h.last_seen is null or h.last_seen < asof - interval 30 day
+where h.last_seen is null or h.last_seen < as_of - interval 30 day
 """
 
 
@@ -167,7 +167,7 @@ with b as (
 ), by_row as (
   select job_link, bit_or(src) as mask, count(*) filter (where src = 1) as nb,
          count(*) filter (where src = 2) as nr
-  from tagged group by all
+  from tagged group by {_RAW_COLS_SQL}
 )
 select job_link,
        case when sum(nr) = 0 then 'new'

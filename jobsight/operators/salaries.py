@@ -61,7 +61,10 @@ def salary_histograms(payloads: DataFrame) -> DataFrame:
 
 SALARY_HISTOGRAMS_SQL = """
 with latest as (
-  select title, max_by(body, (fetched_at, body)) as body from salary_payloads group by title
+  select title, body from (
+    select title, body, row_number() over (
+      partition by title order by fetched_at desc, body desc nulls last) as rn
+    from salary_payloads) where rn = 1
 ), parsed as (
   select title, body::json -> '$.histogram' as h from latest
   where json_valid(body) and json_type(body::json -> '$.histogram') = 'OBJECT'

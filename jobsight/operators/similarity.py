@@ -37,13 +37,13 @@ def latest_descriptions(scraped: DataFrame) -> DataFrame:
             .where(F.col("text").isNotNull()))
 
 
-def shingle_hashes(text: Column, k: int = SHINGLE_WORDS) -> Column:
-    """Sorted distinct 64-bit hashes of the k-word shingles of ``text``.
+def shingle_hashes(words: Column, k: int = SHINGLE_WORDS) -> Column:
+    """Sorted distinct 64-bit hashes of the k-word shingles of a word array.
 
-    Words are lower-cased whitespace-separated tokens; a text of fewer than
-    k words is a single shingle.
+    ``words`` must be a column reference (not an expression), since the
+    shingle lambda reads it once per position.  Fewer than k words make a
+    single shingle.
     """
-    words = split_ws(F.lower(text))
     n = F.size(words)
     shingles = F.when(n < k, F.array(F.array_join(words, " "))).otherwise(
         F.transform(F.sequence(F.lit(1), n - k + 1),
@@ -54,16 +54,20 @@ def shingle_hashes(text: Column, k: int = SHINGLE_WORDS) -> Column:
 def near_duplicate_postings(scraped: DataFrame, min_jaccard: float = MIN_JACCARD,
                             bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> DataFrame:
     """Pairs of links (link_a < link_b) whose descriptions have Jaccard >= ``min_jaccard``."""
-    docs = latest_descriptions(scraped).select(
-        "job_link", shingle_hashes(F.col("text")).alias("sh"))
+    words = latest_descriptions(scraped).select(
+        "job_link", split_ws(F.lower(F.col("text"))).alias("words"))
+    docs = words.select("job_link", shingle_hashes(F.col("words")).alias("sh"))
     docs = docs.withColumn("set_id", F.xxhash64(F.col("sh")))
     sets = docs.groupBy("set_id").agg(F.first("sh").alias("sh"))
+    # One MinHash per seed: the least seeded hash over the set's shingles,
+    # as plain (code-generated) aggregates over the exploded hashes.
     seeds = list(range(1, bands * rows + 1))
-    signature = F.array(*[F.array_min(F.transform("sh", lambda h, s=s: F.xxhash64(h, F.lit(s))))
-                          for s in seeds])
-    banded = sets.select("set_id", F.posexplode(F.array(*[
-        F.xxhash64(F.slice(signature, b * rows + 1, rows)) for b in range(bands)]))
-        .alias("band", "bucket"))
+    exploded = sets.select("set_id", F.explode("sh").alias("h"))
+    minima = exploded.groupBy("set_id").agg(
+        *[F.min(F.xxhash64("h", F.lit(s))).alias(f"m{s}") for s in seeds])
+    banded = minima.select("set_id", F.posexplode(F.array(*[
+        F.xxhash64(*[F.col(f"m{s}") for s in seeds[b * rows:(b + 1) * rows]])
+        for b in range(bands)])).alias("band", "bucket"))
     left = banded.select("band", "bucket", F.col("set_id").alias("a"))
     right = banded.select("band", "bucket", F.col("set_id").alias("b"))
     candidates = (left.join(right, ["band", "bucket"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import (
-    blank_to_null, md5_hex, skill_items, split_location, utrim,
+    SPACE_SEPARATORS, blank_to_null, md5_hex, skill_items, split_location, utrim,
 )
 from jobsight.sources.schemas import SALARY_COLUMNS, STAGING_COLUMNS
 
@@ -232,3 +232,119 @@ def publish_star(staged: DataFrame, root: str) -> DataFrame:
     counts = [(name, df.count(), df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else "")
               for name, df in written]
     return spark.createDataFrame(counts, "table string, rows long, location string")
+
+
+def staging_sql(run_date: dt.date) -> str:
+    """Reference SQL for :func:`stage_postings` over a ``raw_postings`` view."""
+    sp = SPACE_SEPARATORS
+    part = "nullif(trim(split_part(loc, ',', {k}), '{sp}'), '')"
+    return f"""
+with r as (select *, trim(coalesce(location, ''), '{sp}') as loc from raw_postings)
+select trim(company, '{sp}') as company_name,
+       nullif(trim(company_url, '{sp}'), '') as company_url,
+       {part.format(k=-3, sp=sp)} as city,
+       {part.format(k=-2, sp=sp)} as governorate,
+       {part.format(k=-1, sp=sp)} as country,
+       nullif(trim(job_link, '{sp}'), '') as job_url,
+       trim(job_title, '{sp}') as job_title,
+       nullif(trim(job_description, '{sp}'), '') as job_description,
+       trim(employment_type, '{sp}') as employment_type,
+       case when job_flexibility is null or trim(job_flexibility, '{sp}') = ''
+                 or lower(trim(job_flexibility, '{sp}')) = 'undefined' then 'Not Specified'
+            else trim(job_flexibility, '{sp}') end as job_flexibility,
+       mapped_onet_title, onet_score, mean_salary_egp, median_salary_egp, p10_salary_egp,
+       p90_salary_egp, salary_datapoints, DATE '{run_date.isoformat()}' as posting_date,
+       hard_skills, soft_skills
+from r where nullif(trim(job_description, '{sp}'), '') is not null
+"""
+
+
+def star_sql(run_date: dt.date) -> dict[str, str]:
+    """Reference SQL of the staging, dimension, fact and report models."""
+    sp = SPACE_SEPARATORS
+    stg = staging_sql(run_date)
+    items = f"""
+items as (
+  select *, trim(x, '{sp}') as skill_name, 'Hard' as skill_type
+  from stg, unnest(string_split(hard_skills, ',')) as t(x)
+  union all
+  select *, trim(x, '{sp}') as skill_name, 'Soft' as skill_type
+  from stg, unnest(string_split(soft_skills, ',')) as t(x)
+)"""
+    pid = ("md5(job_title || company_name || coalesce(city, '') || coalesce(governorate, '') "
+           "|| coalesce(country, ''))")
+    lid = "md5(coalesce(city, '') || coalesce(governorate, '') || coalesce(country, ''))"
+    fact = f"""
+with stg as ({stg}), ranked as (
+  select *, row_number() over (
+    partition by job_title, company_name, coalesce(city, ''), coalesce(governorate, ''),
+                 coalesce(country, ''), posting_date
+    order by job_description desc nulls last) as rn from stg)
+select {pid} as posting_id, posting_date as date_id, md5(company_name) as company_id,
+       {lid} as location_id, job_url, job_title, job_description, employment_type,
+       job_flexibility, mapped_onet_title, onet_score, mean_salary_egp, median_salary_egp,
+       p10_salary_egp, p90_salary_egp, salary_datapoints
+from ranked where rn = 1
+"""
+    return {
+        "stg_job_postings": stg,
+        "dim_company": f"""
+with stg as ({stg})
+select md5(company_name) as company_id, company_name, min(company_url) as company_url
+from stg where company_name is not null group by company_name
+""",
+        "dim_location": f"""
+with stg as ({stg})
+select distinct {lid} as location_id, coalesce(city, '') as city,
+       coalesce(governorate, '') as governorate, coalesce(country, '') as country
+from stg
+""",
+        "dim_date": f"""
+with stg as ({stg})
+select distinct posting_date as date_id, year(posting_date)::bigint as year,
+       month(posting_date)::bigint as month, day(posting_date)::bigint as day from stg
+""",
+        "dim_skills": f"""
+with stg as ({stg}), {items.strip()}
+select distinct md5(skill_name) as skill_id, skill_name, skill_type from items
+where skill_name <> ''
+""",
+        "fact_job_postings": fact,
+        "fact_job_posting_skill": f"""
+with stg as ({stg}), {items.strip()}
+select distinct {pid} as posting_id, md5(skill_name) as skill_id from items
+where skill_name <> ''
+""",
+        "explode_skills": f"""
+with stg as (select * from raw_postings), {items.strip()}
+select skill_type, skill_name, count(*) as occurrences from items
+where skill_name <> '' group by all
+""",
+        "split_locations": f"""
+with r as (select distinct location, trim(coalesce(location, ''), '{sp}') as loc
+           from raw_postings)
+select location, nullif(trim(split_part(loc, ',', -3), '{sp}'), '') as city,
+       nullif(trim(split_part(loc, ',', -2), '{sp}'), '') as governorate,
+       nullif(trim(split_part(loc, ',', -1), '{sp}'), '') as country
+from r
+""",
+        "flexibility_mix_by_country": f"""
+with stg as ({stg}), c as (
+  select country, job_flexibility, count(*) as postings from stg group by all)
+select country, job_flexibility, postings,
+       postings / sum(postings) over (partition by country) as share from c
+""",
+        "employment_type_mix": f"""
+with stg as ({stg})
+select mapped_onet_title, employment_type, count(*) as postings from stg group by all
+""",
+        "skill_demand_by_country": f"""
+with stg as ({stg}), {items.strip()},
+fact as ({fact}),
+loc as (select distinct {lid} as location_id, coalesce(country, '') as country from stg),
+bridge as (select distinct {pid} as posting_id, skill_name from items where skill_name <> '')
+select l.country, b.skill_name, count(distinct f.posting_id) as postings
+from fact f join loc l using (location_id) join bridge b using (posting_id)
+where f.posting_id is not null group by all
+""",
+    }

@@ -41,7 +41,7 @@ def validate_raw_postings(raw: DataFrame) -> DataFrame:
 def _sql_empty_item(col: str) -> str:
     trimmed = f"trim(x, '{SPACE_SEPARATORS}')"
     return (f"({col} is not null and trim({col}, '{SPACE_SEPARATORS}') <> '' and "
-            f"list_bool_or(list_transform(string_split({col}, ','), x -> {trimmed} = '')))")
+            f"list_bool_or(list_transform(string_split({col}, ','), lambda x: {trimmed} = '')))")
 
 
 _SALARY_NULLS = " + ".join(f"({c} is null)::int" for c in SALARY_COLUMNS)

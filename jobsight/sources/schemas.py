@@ -7,7 +7,7 @@ whose salary columns are all NULL still yields the right column types.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, FloatType, IntegerType,
+    ArrayType, DateType, DoubleType, FloatType, IntegerType,
     LongType, StringType, StructField, StructType, TimestampType,
 )
 
@@ -106,7 +106,3 @@ STAGING_FIELDS = [
 ]
 STAGING_COLUMNS = [n for n, _ in STAGING_FIELDS]
 
-__all__ = [
-    "ArrayType", "BooleanType", "DateType", "DoubleType", "IntegerType", "LongType",
-    "StringType", "StructType", "TimestampType",
-]
