@@ -110,21 +110,6 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
-def title_case(col: Column) -> Column:
-    """Capitalise each letter that follows a non-letter, lower-case the rest.
-
-    ``full-time`` gives ``Full-Time`` and ``fulltime`` gives ``Fulltime``
-    (Spark's ``initcap`` only looks at spaces).
-    """
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.array_join(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(col), F.lit(1))),
-        lambda i: F.when(
-            (i == 1) | ~F.substring(col, i - 1, 1).rlike(r"\p{L}"),
-            F.upper(F.substring(col, i, 1)),
-        ).otherwise(F.lower(F.substring(col, i, 1))),
-    ), ""))
-
-
 def repair_mojibake(col: Column, repairs=MOJIBAKE_REPAIRS) -> Column:
     """Apply the literal repairs in order, each to the result of the last."""
     out = col

@@ -47,12 +47,24 @@ def load_profiles(profiles: DataFrame) -> Profiles:
     return Profiles(table, languages)
 
 
-def trigrams(text: Column) -> Column:
-    """Every run of three consecutive code points of ``text``, overlapping."""
-    n = F.length(text)
-    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2),
-                                      lambda i: F.substring(text, i, 3))
-                  ).otherwise(F.array().cast("array<string>"))
+def code_points(text: Column) -> Column:
+    """The code points of ``text`` as an array of one-character strings."""
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
+def trigrams(chars: Column) -> Column:
+    """Every run of three consecutive code points, overlapping.
+
+    ``chars`` must be a column reference to a code-point array: indexing an
+    array is constant time, where ``substring`` of a UTF-8 string walks from
+    its start on every call.
+    """
+    n = F.size(chars)
+    return F.when(n >= 3, F.transform(
+        F.sequence(F.lit(1), n - 2),
+        lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1),
+                           F.element_at(chars, i + 2)))
+    ).otherwise(F.array().cast("array<string>"))
 
 
 def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
@@ -61,11 +73,11 @@ def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
 
     Ties, NULL text and text shorter than three code points give 'unknown'.
     """
-    lowered = docs.select(key, F.lower(F.col(text)).alias("_t"))
+    lowered = docs.select(key, code_points(F.lower(F.col(text))).alias("_c"))
     sized = (lowered.groupBy(key)
-             .agg(F.max(F.greatest(F.length("_t") - 2, F.lit(0))).alias("_n"),
+             .agg(F.max(F.greatest(F.size("_c") - 2, F.lit(0))).alias("_n"),
                   F.count(F.lit(1)).alias("_copies")))
-    grams = lowered.select(key, F.explode(trigrams(F.col("_t"))).alias("gram"))
+    grams = lowered.select(key, F.explode(trigrams(F.col("_c"))).alias("gram"))
     # A description on k rows is summed k times; dividing by k undoes that
     # without shuffling the texts to deduplicate them first.
     gains = (grams.join(F.broadcast(profiles.table), "gram")

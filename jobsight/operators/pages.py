@@ -279,7 +279,8 @@ def scrape_postings(listing: DataFrame, detail: DataFrame, n: int | None = None,
     latest successful fetch of its URL, scanned once for every field.
     """
     scanned = scanned_details(detail)
-    chosen = first_n_postings(dedupe_links(listing_links(listing, site_url)), scanned, n)
+    chosen = first_n_postings(dedupe_links(listing_links(listing, site_url)),
+                              read_detail_pages(detail), n)
     fields = scanned.select(
         F.col("url").alias("job_link"),
         normalize_text(F.col("company_text")).alias("company"),

@@ -22,6 +22,8 @@ from pyspark.sql.types import DoubleType
 from jobsight.functions.text import split_ws
 from jobsight.session import ship_package
 
+# Length of the word prefixes that block candidate pairs.
+BLOCK_PREFIX = 4
 # Taxonomies larger than this are not broadcast to the title-scoring tasks.
 MAX_TAXONOMY_ROWS = 200_000
 
@@ -167,11 +169,12 @@ def match_titles(postings: DataFrame, taxonomy: DataFrame, threshold: float = 0.
 
 def match_titles_blocked(postings: DataFrame, taxonomy: DataFrame,
                          threshold: float = 0.0) -> DataFrame:
-    """Approximate best match, scoring only taxonomy titles that share a token.
+    """Approximate best match, scoring only taxonomy titles that share a word stem.
 
-    Candidate pairs come from an equi-join on shared tokens (common tokens
-    included, so no title is starved of candidates), which spreads the work
-    by token instead of scoring every title against the whole taxonomy.
+    Candidate pairs come from an equi-join on shared word prefixes (so
+    'coordinator' meets 'coordinators'; common words are kept, so no title
+    is starved of candidates), which spreads the work by key instead of
+    scoring every title against the whole taxonomy.
     Titles sharing no token with any taxonomy title fall back to the exact
     matcher, so none is missing.  The reported score is always the true
     score of the reported title.
@@ -183,10 +186,14 @@ def match_titles_blocked(postings: DataFrame, taxonomy: DataFrame,
     tax = (taxonomy.where(F.col("title").isNotNull())
            .select("title_pos", F.col("title").alias("mapped_title"),
                    token_sort(F.col("title")).alias("tax_sorted")))
-    title_tokens = distinct_sorted.select(
-        "sorted_title", F.explode(F.array_distinct(F.split("sorted_title", " "))).alias("tok"))
+    def keys(col: str) -> Column:
+        words = F.split(col, " ")
+        return F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, BLOCK_PREFIX)))
+
+    title_tokens = distinct_sorted.select("sorted_title", F.explode(keys("sorted_title"))
+                                          .alias("tok"))
     tax_tokens = tax.select("title_pos", "mapped_title", "tax_sorted",
-                            F.explode(F.array_distinct(F.split("tax_sorted", " "))).alias("tok"))
+                            F.explode(keys("tax_sorted")).alias("tok"))
     pairs = (title_tokens.join(tax_tokens, "tok")
              .select("sorted_title", "title_pos", "mapped_title", "tax_sorted").distinct())
     scored = pairs.withColumn("score", lcs_similarity("sorted_title", "tax_sorted"))
