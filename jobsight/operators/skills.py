@@ -161,11 +161,15 @@ def match_skills_full(flagged: DataFrame, dictionary: DataFrame) -> DataFrame:
     lengths = sorted({r["n"] for r in dict_phrases.select("n").distinct().collect()})
     gated = flagged.where(F.col("trigger") | F.col("task")).select("doc", "tokens")
     size = F.size("tokens")
-    grams = F.flatten(F.array(*[
-        F.when(size >= n, F.transform(F.sequence(F.lit(1), size - n + 1),
-                                      lambda i, n=n: F.array_join(F.slice("tokens", i, n), " ")))
-        .otherwise(F.array().cast("array<string>"))
-        for n in lengths])) if lengths else F.array().cast("array<string>")
+
+    def ngrams(n: int) -> Column:
+        return F.when(size >= n, F.transform(
+            F.sequence(F.lit(1), size - n + 1),
+            lambda i: F.array_join(F.slice("tokens", i, n), " "))
+        ).otherwise(F.array().cast("array<string>"))
+
+    grams = (F.flatten(F.array(*[ngrams(n) for n in lengths])) if lengths
+             else F.array().cast("array<string>"))
     exploded = gated.select("doc", F.explode(F.array_distinct(grams)).alias("gram"))
     return (exploded.join(F.broadcast(dict_phrases.select("gram", "skill_id")), "gram")
             .select("doc", "skill_id").distinct())
