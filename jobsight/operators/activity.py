@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import (
-    collapse_ws, iso_monday, is_blank, md5_hex, month_start, split_location,
+    collapse_ws, iso_monday, is_blank, md5_hex, month_start, normalize_text, split_location,
     strip_ws, utc_date,
 )
 from jobsight.sources.schemas import CONFORMED_FIELDS, POSTING_COLUMNS, RAW_COLUMNS
@@ -329,3 +329,9 @@ def conform_postings(scraped: DataFrame) -> DataFrame:
     return scraped.select(*[
         (F.col(name) if name in POSTING_COLUMNS else F.lit(None)).cast(dtype).alias(name)
         for name, dtype in CONFORMED_FIELDS])
+
+
+def normalized_descriptions(scraped: DataFrame) -> DataFrame:
+    """Every scraped row's description, cleaned (NULL and '' pass through)."""
+    return scraped.select("batch_id", "job_link",
+                          normalize_text(F.col("job_description")).alias("job_description"))

@@ -96,6 +96,11 @@ def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     end + dt.timedelta(microseconds=1))
 
 
+def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped descriptions with mojibake repaired, NFKC applied and whitespace tidied."""
+    return activity.normalized_descriptions(_t(spark, tables_dir, "scraped_postings"))
+
+
 def conform_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.conform_postings(_t(spark, tables_dir, "scraped_postings"))
 
