@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import md5_hex, utc_date
+from jobsight.session import spread
 
 # Log weight assumed for a trigram missing from a language's profile.
 MISSING_TRIGRAM = -15.0
@@ -47,24 +48,14 @@ def load_profiles(profiles: DataFrame) -> Profiles:
     return Profiles(table, languages)
 
 
-def code_points(text: Column) -> Column:
-    """The code points of ``text`` as an array of one-character strings."""
-    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+def trigrams(text: Column) -> Column:
+    """Every run of three consecutive code points of ``text``, overlapping.
 
-
-def trigrams(chars: Column) -> Column:
-    """Every run of three consecutive code points, overlapping.
-
-    ``chars`` must be a column reference to a code-point array: indexing an
-    array is constant time, where ``substring`` of a UTF-8 string walks from
-    its start on every call.
+    One regular-expression pass with a capturing look-ahead yields all of
+    them (Java's '.' takes a whole code point), which is far cheaper than
+    slicing the string per position.
     """
-    n = F.size(chars)
-    return F.when(n >= 3, F.transform(
-        F.sequence(F.lit(1), n - 2),
-        lambda i: F.concat(F.element_at(chars, i), F.element_at(chars, i + 1),
-                           F.element_at(chars, i + 2)))
-    ).otherwise(F.array().cast("array<string>"))
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))"), 1)
 
 
 def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
@@ -73,13 +64,13 @@ def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
 
     Ties, NULL text and text shorter than three code points give 'unknown'.
     """
-    lowered = docs.select(key, code_points(F.lower(F.col(text))).alias("_c"))
+    lowered = docs.select(key, F.lower(F.col(text)).alias("_t"))
     sized = (lowered.groupBy(key)
-             .agg(F.max(F.greatest(F.size("_c") - 2, F.lit(0))).alias("_n"),
+             .agg(F.max(F.greatest(F.length("_t") - 2, F.lit(0))).alias("_n"),
                   F.count(F.lit(1)).alias("_copies")))
-    grams = lowered.select(key, F.explode(trigrams(F.col("_c"))).alias("gram"))
-    # A description on k rows is summed k times; dividing by k undoes that
-    # without shuffling the texts to deduplicate them first.
+    grams = lowered.select(key, F.explode(trigrams(F.col("_t"))).alias("gram"))
+    # Callers pass distinct keys; should a key repeat, its k copies are
+    # summed k times and the division by k below undoes that.
     gains = (grams.join(F.broadcast(profiles.table), "gram")
              .groupBy(key).agg(*[F.sum(F.when(F.col("lang") == lang, F.col("_gain")))
                                  .alias(f"_g_{i}") for i, lang in enumerate(profiles.languages)]))
@@ -100,7 +91,9 @@ def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
 def with_language(df: DataFrame, profiles: Profiles, text: str = "job_description") -> DataFrame:
     """``df`` with a ``lang`` column detected from its ``text`` column."""
     keyed = df.withColumn("_doc", md5_hex(F.col(text)))
-    docs = keyed.where(F.col("_doc").isNotNull()).select("_doc", F.col(text).alias("text"))
+    docs = (spread(keyed.where(F.col("_doc").isNotNull())
+                   .select("_doc", F.col(text).alias("text")), "_doc")
+            .dropDuplicates(["_doc"]))
     langs = doc_languages(docs, profiles, key="_doc")
     return (keyed.join(langs, "_doc", "left")
             .withColumn("lang", F.coalesce(F.col("lang"), F.lit(UNKNOWN))).drop("_doc"))

@@ -20,7 +20,7 @@ from jobsight.functions.html import (
     DETAIL_SCAN_FIELDS, DETAIL_SCAN_SCHEMA, LISTING_SCAN_SCHEMA, html_text_lines, scan_detail_page,
     scan_listing_page,
 )
-from jobsight.session import ship_package
+from jobsight.session import ship_package, spread
 from jobsight.functions.text import (
     HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text,
 )
@@ -74,7 +74,7 @@ def _detail_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def scan_detail_pages(pages: DataFrame) -> DataFrame:
     """(page_id, scan columns) for each page; pages keep their partitioning."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(
+    return spread(pages.select("page_id", "html"), "page_id").mapInPandas(
         _detail_scanner, "page_id long, " + DETAIL_SCAN_SCHEMA)
 
 
@@ -98,7 +98,7 @@ def _listing_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def scan_listing_pages(pages: DataFrame) -> DataFrame:
     """(page_id, li_count, links) for each listing page."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(
+    return spread(pages.select("page_id", "html"), "page_id").mapInPandas(
         _listing_scanner, "page_id long, " + LISTING_SCAN_SCHEMA)
 
 

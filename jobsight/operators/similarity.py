@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import collapse_ws, split_ws, strip_ws
-from jobsight.session import checkpoint
+from jobsight.session import checkpoint, spread
 
 SHINGLE_WORDS = 5
 # Bands x rows per band = number of MinHash functions.  With 5 rows and 24
@@ -54,7 +54,7 @@ def shingle_hashes(words: Column, k: int = SHINGLE_WORDS) -> Column:
 def near_duplicate_postings(scraped: DataFrame, min_jaccard: float = MIN_JACCARD,
                             bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> DataFrame:
     """Pairs of links (link_a < link_b) whose descriptions have Jaccard >= ``min_jaccard``."""
-    words = latest_descriptions(scraped).select(
+    words = spread(latest_descriptions(scraped), "job_link").select(
         "job_link", split_ws(F.lower(F.col("text"))).alias("words"))
     docs = words.select("job_link", shingle_hashes(F.col("words")).alias("sh"))
     docs = docs.withColumn("set_id", F.xxhash64(F.col("sh")))

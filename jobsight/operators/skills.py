@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import WHITESPACE_CLASS, md5_hex, strip_ws
 from jobsight.operators.language import english_postings
+from jobsight.session import spread
 from jobsight.sources.schemas import RAW_FIELDS
 
 # Seed words whose vectors define trigger sentences.
@@ -54,9 +55,9 @@ MAX_INLINE_WORDS = 100_000
 
 def documents(postings: DataFrame) -> DataFrame:
     """Distinct non-NULL descriptions keyed by their MD5 (``doc``)."""
-    return (postings.where(F.col("job_description").isNotNull())
-            .select(md5_hex(F.col("job_description")).alias("doc"), "job_description")
-            .dropDuplicates(["doc"]))
+    keyed = (postings.where(F.col("job_description").isNotNull())
+             .select(md5_hex(F.col("job_description")).alias("doc"), "job_description"))
+    return spread(keyed, "doc").dropDuplicates(["doc"])
 
 
 def sentence_split(text: Column) -> Column:

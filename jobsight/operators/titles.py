@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from jobsight.functions.text import split_ws
-from jobsight.session import ship_package
+from jobsight.session import ship_package, spread
 
 # Length of the word prefixes that block candidate pairs.
 BLOCK_PREFIX = 4
@@ -154,7 +154,7 @@ def match_titles(postings: DataFrame, taxonomy: DataFrame, threshold: float = 0.
     titles = (postings.where(F.col("job_title").isNotNull()).select("job_title").distinct()
               .select("job_title", token_sort(F.col("job_title")).alias("sorted_title")))
     index_rows = spark.sparkContext.broadcast(_collect_taxonomy(taxonomy))
-    distinct_sorted = titles.select("sorted_title").distinct()
+    distinct_sorted = spread(titles.select("sorted_title").distinct(), "sorted_title")
 
     def run(batches):
         return _score_batches(index_rows.value, threshold)(batches)

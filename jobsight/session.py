@@ -87,3 +87,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, arc)
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over at least the cluster's task slots.
+
+    Used before stages whose cost per input byte is high (trigram and token
+    explosions, page scans in Python): a small input that arrives as one
+    Parquet row group, or a shuffle that adaptive execution would coalesce
+    by bytes, would otherwise run such a stage as a single task.  An
+    explicit partition count is left alone by adaptive coalescing.
+    """
+    sc = df.sparkSession.sparkContext
+    parts = max(sc.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(parts, *keys)
