@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import (
-    collapse_ws, iso_monday, is_blank, md5_hex, month_start, normalize_text, split_location,
+    SPACE_SEPARATORS, WHITESPACE_CLASS, collapse_ws, iso_monday, is_blank, md5_hex, month_start, normalize_text, split_location,
     strip_ws, utc_date,
 )
 from jobsight.sources.schemas import CONFORMED_FIELDS, POSTING_COLUMNS, RAW_COLUMNS
@@ -335,3 +335,64 @@ def normalized_descriptions(scraped: DataFrame) -> DataFrame:
     """Every scraped row's description, cleaned (NULL and '' pass through)."""
     return scraped.select("batch_id", "job_link",
                           normalize_text(F.col("job_description")).alias("job_description"))
+
+
+_WS = WHITESPACE_CLASS
+_UTC_DAY = "(scraped_at AT TIME ZONE 'UTC')::date"
+
+TEXT_QUALITY_REPORT_SQL = f"""
+select batch_id, count(*) as rows,
+  count(*) filter (where contains(job_description, chr(226) || chr(8364))
+                      or contains(job_description, chr(194))
+                      or contains(job_description, chr(195))) as mojibake,
+  count(*) filter (where contains(job_description, chr(160))
+                      or contains(job_description, chr(8203))
+                      or contains(job_description, chr(9))) as invisible,
+  count(*) filter (where regexp_matches(job_description, '[\\x{{FB00}}-\\x{{FB06}}]')) as ligature,
+  count(*) filter (where job_description is null
+                      or regexp_full_match(job_description, '{_WS}*')) as blank
+from scraped_postings group by batch_id
+"""
+
+_STRIPPED_COMPANY = (f"regexp_replace(company, '^{_WS}+|{_WS}+$', '', 'g')")
+
+COMPANY_HIRING_ACTIVITY_SQL = f"""
+with base as (
+  select {_STRIPPED_COMPANY} as company, job_link, scraped_at from scraped_postings
+), ok as (select * from base where company is not null and company <> ''),
+rows_ as (
+  select company, date_trunc('week', {_UTC_DAY})::date as week, count(*) as rows
+  from ok group by all
+), firsts as (
+  select company, date_trunc('week', (min(scraped_at) AT TIME ZONE 'UTC')::date)::date as week
+  from ok where job_link is not null group by company, job_link
+), posts as (select company, week, count(*) as postings from firsts group by all)
+select coalesce(r.company, p.company) as company, coalesce(r.week, p.week) as week,
+       coalesce(p.postings, 0) as postings, coalesce(r.rows, 0) as rows
+from rows_ r full join posts p on r.company = p.company and r.week = p.week
+"""
+
+EMERGING_ROLES_SQL = f"""
+with bound as (
+  select (epoch_us(min(scraped_at)) + epoch_us(max(scraped_at))) // 2 as split
+  from scraped_postings
+), pairs as (
+  select lower(regexp_replace(job_title, '^{_WS}+|{_WS}+$', '', 'g')) as title, job_link,
+         min(scraped_at) as first_at
+  from scraped_postings where job_link is not null group by all
+), counts as (
+  select title, count(*) filter (where epoch_us(first_at) < split) as early,
+         count(*) filter (where epoch_us(first_at) >= split) as late
+  from pairs, bound where title is not null and title <> '' group by title
+)
+select title, early, late, (late + 1) / (early + 1) as growth from counts where late >= 5
+"""
+
+CONFORM_POSTINGS_SQL = """
+select company, company_url, location, job_link, job_title, job_description, employment_type,
+       job_flexibility, null::varchar as mapped_onet_title, null::double as onet_score,
+       null::double as mean_salary_egp, null::double as median_salary_egp,
+       null::double as p10_salary_egp, null::double as p90_salary_egp,
+       null::bigint as salary_datapoints
+from scraped_postings
+"""

@@ -77,6 +77,15 @@ where regexp_full_match(k, '-?[0-9]+')
 """
 
 
+HISTOGRAM_STATS_SQL = f"""
+with h as ({SALARY_HISTOGRAMS_SQL}),
+expanded as (select title, salary from h, range(n) as t(i) where n > 0)
+select title, avg(salary) as mean_salary, quantile_cont(salary, 0.5) as median_salary,
+       quantile_cont(salary, 0.1) as p10_salary, quantile_cont(salary, 0.9) as p90_salary,
+       count(*) as datapoints
+from expanded group by title
+"""
+
 def histogram_stats(histograms: DataFrame) -> DataFrame:
     """Count-weighted mean, p10, median, p90 and total per title with data."""
     nonzero = histograms.where(F.col("n") > 0)
@@ -189,3 +198,15 @@ def attach_salaries(postings: DataFrame, matches: DataFrame, local: DataFrame) -
     return joined.select(*[F.col(c) for c in POSTING_COLUMNS],
                          *[F.col(n).cast(t).alias(n) for n, t in SALARY_FIELDS]
                          ).select(*CONFORMED_COLUMNS)
+
+
+LOCALIZE_SALARIES_SQL = f"""
+with s as ({HISTOGRAM_STATS_SQL}), p as ({LATEST_PPP_SQL})
+select title,
+       round_even(mean_salary / 12 * ppp_factor, 2) as mean_salary_egp,
+       round_even(median_salary / 12 * ppp_factor, 2) as median_salary_egp,
+       round_even(p10_salary / 12 * ppp_factor, 2) as p10_salary_egp,
+       round_even(p90_salary / 12 * ppp_factor, 2) as p90_salary_egp,
+       datapoints as salary_datapoints
+from s, p
+"""

@@ -26,6 +26,14 @@ CASES = {
     "salary_histograms": salaries.SALARY_HISTOGRAMS_SQL,
     "latest_ppp": salaries.LATEST_PPP_SQL,
     "english_postings": language.ENGLISH_POSTINGS_SQL,
+    "text_quality_report": activity.TEXT_QUALITY_REPORT_SQL,
+    "company_hiring_activity": activity.COMPANY_HIRING_ACTIVITY_SQL,
+    "emerging_roles": activity.EMERGING_ROLES_SQL,
+    "conform_postings": activity.CONFORM_POSTINGS_SQL,
+    "skill_demand_trend": market.SKILL_DEMAND_TREND_SQL,
+    "salary_by_country": market.SALARY_BY_COUNTRY_SQL,
+    "histogram_stats": salaries.HISTOGRAM_STATS_SQL,
+    "localize_salaries": salaries.LOCALIZE_SALARIES_SQL,
     **STAR_SQL,
 }
 
