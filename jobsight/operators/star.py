@@ -120,6 +120,13 @@ def dim_skills(staged: DataFrame) -> DataFrame:
                         "skill_name", "skill_type")
 
 
+# Columns that settle ties between rows with equal descriptions, so the kept
+# row does not depend on partitioning.
+FACT_TIE_BREAK = ["job_url", "employment_type", "job_flexibility", "mapped_onet_title",
+                  "onet_score", "median_salary_egp", "mean_salary_egp", "hard_skills",
+                  "soft_skills", "company_url"]
+
+
 def fact_job_postings(staged: DataFrame) -> DataFrame:
     """One row per title, company, location and date; greatest description kept.
 
@@ -134,7 +141,9 @@ def fact_job_postings(staged: DataFrame) -> DataFrame:
         F.coalesce("country", F.lit("")).alias("_country"),
     )
     w = Window.partitionBy("job_title", "company_name", "_city", "_gov", "_country",
-                           "posting_date").orderBy(F.col("job_description").desc_nulls_last())
+                           "posting_date").orderBy(
+        F.col("job_description").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in FACT_TIE_BREAK])
     kept = keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return kept.select(
         _posting_id_of(kept).alias("posting_id"),
@@ -279,7 +288,8 @@ with stg as ({stg}), ranked as (
   select *, row_number() over (
     partition by job_title, company_name, coalesce(city, ''), coalesce(governorate, ''),
                  coalesce(country, ''), posting_date
-    order by job_description desc nulls last) as rn from stg)
+    order by job_description desc nulls last,
+             {", ".join(c + " asc nulls last" for c in FACT_TIE_BREAK)}) as rn from stg)
 select {pid} as posting_id, posting_date as date_id, md5(company_name) as company_id,
        {lid} as location_id, job_url, job_title, job_description, employment_type,
        job_flexibility, mapped_onet_title, onet_score, mean_salary_egp, median_salary_egp,

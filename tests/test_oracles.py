@@ -39,9 +39,6 @@ CASES = {
 
 # Columns a report leaves open (any one row of a tie) are not compared.
 COLUMNS = {
-    "dim_company": ["company_id", "company_name"],
-    "fact_job_postings": ["posting_id", "date_id", "company_id", "location_id", "job_title",
-                          "job_description"],
 }
 
 
