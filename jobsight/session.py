@@ -96,11 +96,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     explosions, page scans in Python): a small input that arrives as one
     Parquet row group, or a shuffle that adaptive execution would coalesce
     by bytes, would otherwise run such a stage as a single task.  An
-    explicit partition count is left alone by adaptive coalescing.  Input
-    that already spans the task slots (large file scans) is not reshuffled.
+    explicit partition count is left alone by adaptive coalescing.  The
+    stages it precedes cost far more per byte than the shuffle itself.
     """
     sc = df.sparkSession.sparkContext
-    slots = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *keys)
+    return df.repartition(max(sc.defaultParallelism, df.rdd.getNumPartitions()), *keys)
