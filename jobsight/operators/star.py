@@ -191,9 +191,11 @@ def skill_demand_by_country(fact: DataFrame, locations: DataFrame, bridge: DataF
     posting_skill = (bridge.where(F.col("posting_id").isNotNull())
                      .join(skill_names, "skill_id")
                      .select("posting_id", "skill_name").distinct())
+    # Both sides are distinct, so each (posting, country, skill) occurs once
+    # and a plain count equals the distinct count without a second shuffle.
     return (posting_skill.join(posting_country, "posting_id")
             .groupBy("country", "skill_name")
-            .agg(F.countDistinct("posting_id").alias("postings")))
+            .agg(F.count(F.lit(1)).alias("postings")))
 
 
 def flexibility_mix_by_country(staged: DataFrame) -> DataFrame:
