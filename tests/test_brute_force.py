@@ -14,7 +14,7 @@ import pytest
 from jobsight.functions.html import scan_detail_page, scan_listing_page
 from jobsight.plans import reports
 
-SPACES = "  " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "　"
+SPACES = " \u00a0" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u3000"
 
 
 def table(folder, name):

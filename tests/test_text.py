@@ -14,7 +14,7 @@ def one(spark, expr, value, schema="v string"):
 
 
 def test_normalize_repairs_mojibake_and_whitespace(spark):
-    text = "Itâ€™s  a test\t\tok\n\n\n  \nnextÂ ﬁne "
+    text = "Itâ€™s  a\u00a0test\t\tok\n\n\n  \nnextÂ \ufb01ne "
     assert one(spark, normalize_text(F.col("v")), text) == "It's a test ok\n\nnext fine"
 
 
@@ -38,7 +38,7 @@ def test_split_location_right_to_left(spark):
     assert parts("Egypt") == (None, None, "Egypt")
     assert parts("Gov,, Country") == ("Gov", None, "Country")
     assert parts(None) == (None, None, None)
-    assert parts(" Giza ,  Egypt　") == (None, "Giza", "Egypt")
+    assert parts("\u00a0Giza ,  Egypt\u3000") == (None, "Giza", "Egypt")
 
 
 def test_skill_items_drop_blanks(spark):
@@ -55,5 +55,5 @@ def test_absolute_url(spark):
 
 
 def test_whitespace_helpers(spark):
-    assert one(spark, strip_ws(F.col("v")), " \t x y \n") == "x y"
-    assert one(spark, collapse_ws(F.col("v")), " a   b\n\nc ") == "a b c"
+    assert one(spark, strip_ws(F.col("v")), "\u00a0\t x y \n") == "x y"
+    assert one(spark, collapse_ws(F.col("v")), " a \u00a0 b\n\nc ") == "a b c"
