@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import WHITESPACE_CLASS, md5_hex, strip_ws
-from jobsight.operators.language import english_postings
+from jobsight.operators.language import doc_languages
 from jobsight.session import spread
 from jobsight.sources.schemas import RAW_FIELDS
 
@@ -239,21 +239,38 @@ def skill_lists(english_docs: DataFrame, kept: DataFrame) -> DataFrame:
                     F.coalesce("soft_skills", F.lit("")).alias("soft_skills")))
 
 
-def enrich(postings: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
-           profiles: dict) -> DataFrame:
-    """English postings in the 17-column raw layout with their skill lists.
+def english_documents(postings: DataFrame, profiles) -> DataFrame:
+    """Distinct descriptions detected as English, kept in memory for reuse.
 
-    Sentences are split and matched once per distinct description; the
-    lists join back to every posting row carrying that description.
-    Salary columns are kept when the input has them, else NULL.
+    Each distinct description is scored once; the frame feeds sentence
+    splitting, the noise rules and the list join, so it is persisted
+    (recomputed from its lineage if an executor is lost).
     """
-    english = english_postings(postings, profiles)
-    docs = documents(english)
+    docs = documents(postings)
+    langs = doc_languages(docs.select("doc", F.col("job_description").alias("text")), profiles)
+    english = langs.where(F.col("lang") == "en").select("doc")
+    return docs.join(english, "doc", "left_semi").persist()
+
+
+def extract_skill_lists(docs: DataFrame, dictionary: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(doc, hard_skills, soft_skills) for every document of ``docs``."""
     flagged = gate_flags(split_sentences(docs), lexicon)
     kept = filter_noise_skills(match_skills_full(flagged, dictionary), docs, dictionary)
-    lists = skill_lists(docs, kept)
-    keyed = english.withColumn("doc", md5_hex(F.col("job_description")))
-    joined = keyed.join(lists, "doc", "left")
+    return skill_lists(docs, kept)
+
+
+def enrich(postings: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
+           profiles) -> DataFrame:
+    """English postings in the 17-column raw layout with their skill lists.
+
+    Language detection, sentence splitting and matching run once per
+    distinct description; the lists join back to every posting row carrying
+    that description.  Salary columns are kept when the input has them,
+    else NULL.
+    """
+    lists = extract_skill_lists(english_documents(postings, profiles), dictionary, lexicon)
+    keyed = postings.withColumn("doc", md5_hex(F.col("job_description")))
+    joined = keyed.join(lists, "doc")
     present = set(postings.columns)
     return joined.select(*[
         (F.col(name) if name in present or name in ("hard_skills", "soft_skills")

@@ -427,11 +427,10 @@ def filter_noise_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = _docs(spark, tables_dir)
-    langs = language.doc_languages(docs.select("doc", F.col("job_description").alias("text")),
-                                   _profiles(spark, tables_dir))
-    english = langs.where(F.col("lang") == "en").select("doc")
-    return skills.skill_lists(english, filter_noise_skills(spark, tables_dir))
+    english = skills.english_documents(_t(spark, tables_dir, "scraped_postings"),
+                                       _profiles(spark, tables_dir))
+    return skills.extract_skill_lists(english, _t(spark, tables_dir, "skill_phrases"),
+                                      _t(spark, tables_dir, "word_lexicon"))
 
 
 def enrich_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
