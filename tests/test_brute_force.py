@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from jobsight.functions.html import scan_detail_page, scan_listing_page
+from jobsight.operators import market
 from jobsight.plans import reports
 
 SPACES = " \u00a0" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u3000"
@@ -50,7 +51,8 @@ def test_skill_cooccurrence(spark, odd_dir):
         assert got[k][0] == t and got[k][1] == pytest.approx(lift)
 
 
-def test_skill_salary_premium(spark, odd_dir):
+@pytest.mark.parametrize("min_rows", [2, 20])
+def test_skill_salary_premium(spark, odd_dir, min_rows):
     raw = table(odd_dir, "raw_postings")
     raw = raw[raw["median_salary_egp"].notna()]
     holders = [pooled(r) for _, r in raw.iterrows()]
@@ -59,13 +61,15 @@ def test_skill_salary_premium(spark, odd_dir):
     want = {}
     for name in names:
         mask = np.array([name in h for h in holders])
-        if mask.sum() >= 20:
+        if mask.sum() >= min_rows:
             w = float(np.percentile(values[mask], 50))
             wo = float(np.percentile(values[~mask], 50)) if (~mask).any() else None
             want[name] = (int(mask.sum()), w, wo, None if not wo else w / wo)
+    result = market.skill_salary_premium(reports._t(spark, odd_dir, "raw_postings"), min_rows)
     got = {r["skill_name"]: (r["with_rows"], r["with_median"], r["without_median"], r["premium"])
-           for r in reports.skill_salary_premium(spark, odd_dir).collect()}
+           for r in result.collect()}
     assert set(got) == set(want)
+    assert len(want) > 0 or min_rows == 20
     for k, v in want.items():
         assert got[k][0] == v[0]
         assert got[k][1:] == pytest.approx(v[1:])
