@@ -115,6 +115,7 @@ def company_entity_resolution(scraped: DataFrame, max_rounds: int = 50,
     """
     edges = company_keys(scraped).persist()
     labels = edges.select("company").distinct().select("company", F.col("company").alias("label"))
+    previous = None
     for round_no in range(1, max_rounds + 1):
         key_label = (edges.join(labels, "company")
                      .groupBy("key").agg(F.min("label").alias("klabel")))
@@ -127,7 +128,10 @@ def company_entity_resolution(scraped: DataFrame, max_rounds: int = 50,
             updated = checkpoint(updated)
         else:
             updated = updated.persist()
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        changed = updated.where(F.col("_changed")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("company", "label")
         if changed == 0:
             break

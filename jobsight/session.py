@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import uuid
 import zipfile
@@ -67,24 +68,28 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers (once).
 
-    The package's modules are zipped into the shared folder and added with
-    ``addPyFile``, so Arrow-batched functions defined here can run anywhere.
+    The package's modules are zipped in memory, written to the shared folder
+    through Hadoop's file system (so any shared storage works), and added
+    with ``addPyFile``; Arrow-batched functions defined here then run on
+    every executor.
     """
+    from jobsight.sources.store import write_bytes
+
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = shared_dir(spark, "pyfiles", uuid.uuid4().hex)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "jobsight.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     arc = os.path.join("jobsight", os.path.relpath(full, package_dir))
                     zf.write(full, arc)
+    target = shared_dir(spark, "pyfiles", uuid.uuid4().hex, "jobsight.zip")
+    write_bytes(spark, target, buffer.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(key)
 

@@ -42,16 +42,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (never over an existing one)."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file through Hadoop's file system (never over an existing one)."""
     fs, hpath, _ = _fs(spark, path)
     out = fs.create(hpath, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file (never over an existing one)."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath, jvm = _fs(spark, path)
     stream = fs.open(hpath)
