@@ -136,3 +136,45 @@ def run_data_tests(models: dict[str, DataFrame]) -> DataFrame:
                 .select("model", "column_name", F.lit("relationships").alias("test"),
                         F.coalesce("failures", F.lit(0)).cast("long").alias("failures")))
     return _union([unique_rows, not_null_rows, accepted, rel_rows])
+
+
+def data_tests_sql(models_sql: dict[str, str]) -> dict[str, str]:
+    """Reference SQL of the four checks and the 21-test report.
+
+    ``models_sql`` maps each star table name to the SQL that builds it.
+    """
+    names = ["dim_company", "dim_location", "dim_date", "dim_skills", "fact_job_postings",
+             "fact_job_posting_skill"]
+    ctes = "with " + ",\n".join(f"{n} as ({models_sql[n]})" for n in names)
+    unique = " union all ".join(
+        f"select '{m}' as model, '{c}' as column_name, cast({c} as varchar) as value, "
+        f"count(*) as occurrences from {m} where {c} is not null group by {c} having count(*) > 1"
+        for m, c in UNIQUE_TESTS)
+    not_null = " union all ".join(
+        f"select '{m}' as model, '{c}' as column_name, count(*) filter (where {c} is null) as nulls "
+        f"from {m}" for m, c in NOT_NULL_TESTS)
+    accepted = ("select skill_type, count(*) as rows from dim_skills where skill_type is not null "
+                "and skill_type not in ('Soft', 'Hard') group by skill_type")
+    relationships = " union all ".join(
+        f"select '{c}' as model, '{col}' as column_name, cast({col} as varchar) as value, "
+        f"count(*) as child_rows from {c} where {col} is not null and {col} not in "
+        f"(select {pcol} from {p} where {pcol} is not null) group by {col}"
+        for c, col, p, pcol in RELATIONSHIP_TESTS)
+    report = " union all ".join(
+        [f"select '{m}' as model, '{c}' as column_name, 'unique' as test, "
+         f"(select count(*) from (select {c} from {m} where {c} is not null group by {c} "
+         f"having count(*) > 1)) as failures" for m, c in UNIQUE_TESTS]
+        + [f"select '{m}', '{c}', 'not_null', (select count(*) from {m} where {c} is null)"
+           for m, c in NOT_NULL_TESTS]
+        + ["select 'dim_skills', 'skill_type', 'accepted_values', (select count(distinct "
+           "skill_type) from dim_skills where skill_type not in ('Soft', 'Hard'))"]
+        + [f"select '{c}', '{col}', 'relationships', (select count(*) from {c} where {col} is "
+           f"not null and {col} not in (select {pcol} from {p} where {pcol} is not null))"
+           for c, col, p, pcol in RELATIONSHIP_TESTS])
+    return {
+        "check_unique": f"{ctes}\n{unique}",
+        "check_not_null": f"{ctes}\n{not_null}",
+        "check_accepted_values": f"{ctes}\n{accepted}",
+        "check_relationships": f"{ctes}\n{relationships}",
+        "run_data_tests": f"{ctes}\n{report}",
+    }

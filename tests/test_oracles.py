@@ -5,11 +5,14 @@ from __future__ import annotations
 import pytest
 
 from jobsight.functions.text import WHITESPACE_CLASS
-from jobsight.operators import activity, language, market, pages, salaries, star, validation
+from jobsight.operators import (
+    activity, language, market, pages, quality, salaries, star, validation,
+)
 from jobsight.plans import reports
 from oracle import assert_same
 
 STAR_SQL = star.star_sql(reports.RUN_DATE)
+STAR_SQL.update(quality.data_tests_sql(STAR_SQL))
 
 CASES = {
     "repost_tracking": activity.REPOST_TRACKING_SQL,
