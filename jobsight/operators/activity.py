@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import (
-    SPACE_SEPARATORS, WHITESPACE_CLASS, collapse_ws, iso_monday, is_blank, md5_hex, month_start, normalize_text, split_location,
+    WHITESPACE_CLASS, collapse_ws, iso_monday, is_blank, md5_hex, month_start, normalize_text, split_location,
     strip_ws, utc_date,
 )
 from jobsight.sources.schemas import CONFORMED_FIELDS, POSTING_COLUMNS, RAW_COLUMNS

@@ -32,10 +32,6 @@ SITE_URL = "https://jobs.example.com"
 PLACE_WORDS = ["remote", "egypt", "cairo", "dubai", "saudi", "uk", "usa", "canada",
                "germany", "france", "australia"]
 
-# Statuses worth fetching again.
-RETRYABLE = "status = 429 OR (status >= 500 AND status <= 599)"
-
-
 def fetch_ok(status: Column | str = "status", html: Column | str = "html") -> Column:
     """A fetch succeeds when its status is below 400 and it returned HTML."""
     s = F.col(status) if isinstance(status, str) else status
