@@ -199,8 +199,12 @@ def fact_job_posting_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The six star tables as lazily defined frames over one staging plan."""
-    return star.build_star(_staged(spark, tables_dir))
+    """The six star tables over one staging pass, kept in memory.
+
+    The data tests read every model several times; staging is computed once
+    and cached (recomputed from its lineage if an executor is lost).
+    """
+    return star.build_star(_staged(spark, tables_dir).persist())
 
 
 def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
