@@ -39,10 +39,10 @@ class Profiles:
 
 def load_profiles(profiles: DataFrame) -> Profiles:
     """Profile rows (one per language and trigram) ready for broadcasting."""
-    rows = profiles.count()
-    if rows > MAX_PROFILE_ROWS:
+    per_lang = profiles.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
+    if sum(r["n"] for r in per_lang) > MAX_PROFILE_ROWS:
         raise ValueError(f"language profiles exceed {MAX_PROFILE_ROWS} rows")
-    languages = sorted(r["lang"] for r in profiles.select("lang").distinct().collect())
+    languages = sorted(r["lang"] for r in per_lang)
     table = profiles.select(F.col("ngram").alias("gram"), "lang",
                             (F.col("log_weight") - F.lit(MISSING_TRIGRAM)).alias("_gain"))
     return Profiles(table, languages)

@@ -89,9 +89,8 @@ def _cosine(a: Column, b: Column) -> Column:
     return dot / (na * nb)
 
 
-def trigger_words(lexicon: DataFrame, seeds=SEED_WORDS,
-                  threshold: float = TRIGGER_SIMILARITY) -> DataFrame:
-    """Lexicon tokens whose vector is within ``threshold`` cosine of a seed's.
+def _trigger_condition(lexicon: DataFrame, seeds, threshold: float) -> Column:
+    """True for lexicon rows whose vector is within ``threshold`` cosine of a seed's.
 
     Seed vectors are the few lexicon rows of the seed words; they are
     inlined as literals, so every lexicon row is tested in place.
@@ -100,34 +99,39 @@ def trigger_words(lexicon: DataFrame, seeds=SEED_WORDS,
                  .select("vector").collect())
     vectors = [[float(x) for x in r["vector"]] for r in seed_rows
                if all(v is not None and math.isfinite(v) for v in r["vector"])]
-    if not vectors:
-        return lexicon.where(F.lit(False)).select("token")
     close = F.lit(False)
     for vec in vectors:
         close = close | (F.coalesce(_cosine(F.col("vector").cast("array<double>"),
                                             F.lit(vec)), F.lit(-2.0)) >= threshold)
-    return lexicon.where(F.col("vector").isNotNull() & close).select("token")
+    return F.col("vector").isNotNull() & close
 
 
-def verb_words(lexicon: DataFrame) -> DataFrame:
-    return lexicon.where(F.col("pos") == "VERB").select("token")
+def trigger_words(lexicon: DataFrame, seeds=SEED_WORDS,
+                  threshold: float = TRIGGER_SIMILARITY) -> DataFrame:
+    """Lexicon tokens whose vector is within ``threshold`` cosine of a seed's."""
+    return lexicon.where(_trigger_condition(lexicon, seeds, threshold)).select("token")
 
 
-def _word_list(words: DataFrame) -> list[str]:
-    rows = words.limit(MAX_INLINE_WORDS + 1).collect()
-    if len(rows) > MAX_INLINE_WORDS:
-        raise ValueError("word list too large to inline")
-    return sorted({r["token"] for r in rows})
+def verb_words(lexicon: DataFrame) -> DataFrame:
+    return lexicon.where(F.col("pos") == "VERB").select("token")
 
 
-def gate_flags(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
+def gate_flags(sentences: DataFrame, lexicon: DataFrame, seeds=SEED_WORDS,
+               threshold: float = TRIGGER_SIMILARITY) -> DataFrame:
     """Sentences with ``trigger`` and ``task`` flags.
 
-    The trigger and verb word sets come from the (bounded) lexicon and are
-    inlined as arrays, so flags are computed in place without a shuffle.
+    The trigger and verb word sets come from the (bounded, size-checked)
+    lexicon in one pass and are inlined as arrays, so the flags are
+    computed in place without a shuffle.
     """
-    triggers = _word_list(trigger_words(lexicon))
-    verbs = _word_list(verb_words(lexicon))
+    words = (lexicon.select("token", _trigger_condition(lexicon, seeds, threshold).alias("t"),
+                            F.coalesce(F.col("pos") == "VERB", F.lit(False)).alias("v"))
+             .where(F.col("t") | F.col("v"))
+             .limit(MAX_INLINE_WORDS + 1).collect())
+    if len(words) > MAX_INLINE_WORDS:
+        raise ValueError("word lists too large to inline")
+    triggers = sorted({r["token"] for r in words if r["t"]})
+    verbs = sorted({r["token"] for r in words if r["v"]})
     trigger_arr = F.lit(triggers).cast("array<string>")
     verb_arr = F.lit(verbs).cast("array<string>")
     return sentences.select(
