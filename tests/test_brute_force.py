@@ -187,3 +187,51 @@ def test_search_postings(spark, odd_dir):
     got = reports.search_postings(spark, odd_dir).count()
     assert got == len(keep)
     assert isinstance(end.to_pydatetime(), dt.datetime)
+
+
+def test_quarantine_bad_pages(spark, odd_dir):
+    want = set()
+    for source, name, empty_reason in (("listing", "listing_pages", "no_cards"),
+                                       ("detail", "detail_pages", "no_title")):
+        for _, p in table(odd_dir, name).iterrows():
+            html = p["html"]
+            if p["status"] >= 400:
+                reason = "failed_status"
+            elif html is None or not html.strip():
+                reason = "empty_html"
+            elif source == "listing" and scan_listing_page(html)["li_count"] == 0:
+                reason = empty_reason
+            elif source == "detail" and not scan_detail_page(html)["has_h1"]:
+                reason = empty_reason
+            else:
+                continue
+            want.add((source, int(p["page_id"]), reason))
+    got = {(r["source"], r["page_id"], r["reason"])
+           for r in reports.quarantine_bad_pages(spark, odd_dir).collect()}
+    assert got == want
+
+
+def detect(text, weights, langs):
+    if text is None or len(text) < 3:
+        return "unknown"
+    low = text.lower()
+    grams = [low[i:i + 3] for i in range(len(low) - 2)]
+    scores = {lang: sum(weights[lang].get(g, -15.0) for g in grams) for lang in langs}
+    best = max(scores.values())
+    winners = [lang for lang, s in scores.items() if s == best]
+    return winners[0] if len(winners) == 1 else "unknown"
+
+
+def test_language_mix_by_day(spark, odd_dir):
+    profiles = table(odd_dir, "language_profiles")
+    langs = sorted(profiles["lang"].unique())
+    weights = {lang: dict(zip(g["ngram"], g["log_weight"])) for lang, g in profiles.groupby("lang")}
+    scraped = table(odd_dir, "scraped_postings")
+    scraped["day"] = scraped["scraped_at"].dt.tz_convert("UTC").dt.date
+    scraped["lang"] = [detect(t if isinstance(t, str) else None, weights, langs)
+                       for t in scraped["job_description"]]
+    want = scraped.groupby(["day", "lang"]).size().to_dict()
+    got = {(r["day"], r["lang"]): r["rows"]
+           for r in reports.language_mix_by_day(spark, odd_dir).collect()}
+    mismatched = [k for k in set(want) | set(got) if want.get(k) != got.get(k)]
+    assert not mismatched
