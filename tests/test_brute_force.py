@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import itertools
 import re
 import unicodedata
@@ -235,3 +236,52 @@ def test_language_mix_by_day(spark, odd_dir):
            for r in reports.language_mix_by_day(spark, odd_dir).collect()}
     mismatched = [k for k in set(want) | set(got) if want.get(k) != got.get(k)]
     assert not mismatched
+
+
+WS = "".join(chr(c) for c in [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680,
+                                *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+                                0x3000])
+
+
+def sentences_of(text):
+    pieces = re.split(r"\n|(?<=[.!?])(?=[" + re.escape(WS) + "])", text)
+    out = []
+    for piece in pieces:
+        piece = piece.strip(WS)
+        if piece:
+            words = re.split("[" + re.escape(WS) + "]+", piece.lower())
+            tokens = [w.strip(".,;:!?()\"'") for w in words]
+            out.append([t for t in tokens if t])
+    return out
+
+
+def test_skill_matching_chain(spark, odd_dir):
+    lexicon = table(odd_dir, "word_lexicon")
+    vectors = {r["token"]: np.array(r["vector"], dtype=float) for _, r in lexicon.iterrows()
+               if r["vector"] is not None}
+    seeds = [vectors[s] for s in
+             ["proficient", "experience", "skills", "required", "knowledge", "expertise",
+              "purpose", "ability", "qualifications", "role", "responsible", "duties",
+              "looking", "seeking", "task", "candidate"] if s in vectors]
+
+    def close(v):
+        return any(v @ s / (np.linalg.norm(v) * np.linalg.norm(s)) >= 0.75 for s in seeds)
+
+    triggers = {t for t, v in vectors.items() if close(v)}
+    verbs = set(lexicon[lexicon["pos"] == "VERB"]["token"])
+    phrases = table(odd_dir, "skill_phrases")[["skill_id", "phrase"]].drop_duplicates()
+    by_phrase = {}
+    for _, r in phrases.iterrows():
+        by_phrase.setdefault(tuple(r["phrase"].split(" ")), set()).add(r["skill_id"])
+    want = set()
+    for text in table(odd_dir, "scraped_postings")["job_description"].dropna().unique():
+        doc = hashlib.md5(text.encode("utf-8")).hexdigest()
+        for tokens in sentences_of(text):
+            if not (set(tokens) & triggers or set(tokens[:2]) & verbs):
+                continue
+            for words, ids in by_phrase.items():
+                n = len(words)
+                if any(tuple(tokens[i:i + n]) == words for i in range(len(tokens) - n + 1)):
+                    want |= {(doc, i) for i in ids}
+    got = {(r["doc"], r["skill_id"]) for r in reports.match_skills_full(spark, odd_dir).collect()}
+    assert got == want
