@@ -19,7 +19,8 @@ from pyspark.sql.functions import pandas_udf
 SPACE_SEPARATORS = " \u00a0" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u3000"
 
 # Mojibake repairs applied in this order, one after the other: broken UTF-8
-# read as Windows-1252, and the character each is replaced with.  Because
+# read as Windows-1252, and the character each is replaced with (U+00AD is
+# the invisible second character of the broken "í").  Because
 # U+00E2 U+20AC (third pair) is a prefix of several later keys, those later
 # keys never fire; that order is kept on purpose.
 MOJIBAKE_REPAIRS = [
@@ -39,7 +40,7 @@ MOJIBAKE_REPAIRS = [
     ("Ã ", "à"),
     ("Ã³", "ó"),
     ("Ã²", "ò"),
-    ("Ã­", "í"),
+    ("Ã\u00ad", "í"),
     ("Ã±", "ñ"),
     ("Ã§", "ç"),
     ("Ã¼", "ü"),
