@@ -151,6 +151,21 @@ def test_page_fields(spark, odd_dir):
     flex = {r["url"]: r["flexibility"] for r in reports.job_flexibility(spark, odd_dir).collect()}
     got = {u: (titles[u], tiers[u], kinds[u], flex[u]) for u in titles}
     assert got == want
+    place = re.compile(r"\b(remote|egypt|cairo|dubai|saudi|uk|usa|canada|germany|france|"
+                       r"australia)\b")
+    others = {}
+    for _, p in pages.iterrows():
+        scan = scan_detail_page(p["html"])
+        location = next((t for t in scan["flavors"] if place.search(t.lower())), None)
+        others[p["url"]] = (clean(scan["company_text"]), absolute(scan["company_href"]),
+                            location, scan["has_jsonld"], scan["jsonld_description"])
+    companies = {r["url"]: (r["company"], r["company_url"])
+                 for r in reports.extract_companies(spark, odd_dir).collect()}
+    locations = {r["url"]: r["location"] for r in reports.extract_locations(spark, odd_dir).collect()}
+    jsonld = {r["url"]: (r["has_jsonld"], r["description"])
+              for r in reports.jsonld_descriptions(spark, odd_dir).collect()}
+    got = {u: (*companies[u], locations[u], *jsonld[u]) for u in companies}
+    assert got == others
 
 
 def test_price_postings_and_unmatched(spark, odd_dir):
