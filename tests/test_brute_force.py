@@ -300,3 +300,30 @@ def test_skill_matching_chain(spark, odd_dir):
                     want |= {(doc, i) for i in ids}
     got = {(r["doc"], r["skill_id"]) for r in reports.match_skills_full(spark, odd_dir).collect()}
     assert got == want
+
+
+def python_clean(text, repairs, blank_lines):
+    if not text:
+        return text
+    for bad, good in repairs:
+        text = text.replace(bad, good)
+    text = unicodedata.normalize("NFKC", text).replace("\u00a0", " ")
+    text = re.sub(r"[ \t]+", " ", text)
+    text = re.sub(blank_lines, "\n\n", text)
+    return text.strip()
+
+
+def test_html_to_text(spark, odd_dir):
+    from jobsight.functions.html import html_text_lines
+    from jobsight.functions.text import HTML_TEXT_REPAIRS, MOJIBAKE_REPAIRS
+    want = {}
+    for _, p in latest_pages(odd_dir).iterrows():
+        scan = scan_detail_page(p["html"])
+        raw = (scan["jsonld_description"] if scan["has_jsonld"] else scan["tier2_text"]
+               if scan["tier2_text"] is not None else scan["tier3_text"]
+               if scan["tier3_text"] is not None else scan["tier4_text"])
+        first = python_clean(raw, MOJIBAKE_REPAIRS, r"\n\s*\n")
+        text = python_clean(html_text_lines(first), HTML_TEXT_REPAIRS, r"\n\s*\n+")
+        want[p["url"]] = text or ""
+    got = {r["url"]: r["text"] for r in reports.html_to_text(spark, odd_dir).collect()}
+    assert got == want
