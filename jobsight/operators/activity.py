@@ -182,12 +182,13 @@ def duplicate_descriptions(scraped: DataFrame) -> DataFrame:
     """Whitespace-normalised descriptions held by two or more distinct links."""
     norm = collapse_ws(F.col("job_description"))
     docs = (scraped.select(norm.alias("_d"), "job_link", "company")
-            .where(F.col("_d").isNotNull() & (F.col("_d") != "")))
-    return (docs.groupBy("_d")
+            .where(F.col("_d").isNotNull() & (F.col("_d") != ""))
+            .select(md5_hex(F.col("_d")).alias("doc"), "job_link", "company"))
+    # Grouping on the 128-bit digest shuffles short keys, never the texts.
+    return (docs.groupBy("doc")
             .agg(F.countDistinct("job_link").alias("links"),
                  F.countDistinct("company").alias("companies"))
-            .where(F.col("links") >= 2)
-            .select(md5_hex(F.col("_d")).alias("doc"), "links", "companies"))
+            .where(F.col("links") >= 2))
 
 
 def duplicate_descriptions_sql(ws_class: str) -> str:
