@@ -24,6 +24,7 @@ def test_21_tests_reported(spark, small_dir):
 
 
 def test_planted_defects_are_found(spark, small_dir):
+    # The duplicate, NULL key, orphan company and bad skill type are planted here.
     models = dict(reports.star_models(spark, small_dir))
     fact = models["fact_job_postings"]
     first = fact.where(F.col("posting_id").isNotNull()).limit(1)

@@ -8,6 +8,7 @@ from jobsight.operators import skills
 
 
 def docs_of(spark, *texts):
+    """Documents from posting texts made up for the tests."""
     return skills.documents(spark.createDataFrame([(t,) for t in texts], "job_description string"))
 
 

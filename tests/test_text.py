@@ -14,6 +14,7 @@ def one(spark, expr, value, schema="v string"):
 
 
 def test_normalize_repairs_mojibake_and_whitespace(spark):
+    # Deliberately corrupted text, made up for the test.
     text = "Itâ€™s  a\u00a0test\t\tok\n\n\n  \nnextÂ \ufb01ne "
     assert one(spark, normalize_text(F.col("v")), text) == "It's a test ok\n\nnext fine"
 
@@ -24,6 +25,7 @@ def test_normalize_keeps_null_and_empty(spark):
 
 
 def test_broken_en_dash_follows_the_fixed_order(spark):
+    # Made-up broken text.
     # The third repair is a prefix of the en-dash key, so it wins.
     assert one(spark, normalize_text(F.col("v")), "a â€“ b") == 'a "“ b'
 

@@ -97,6 +97,7 @@ def test_round_half_even_on_scaled_value(spark):
 
 
 def test_payload_parsing_and_audit(spark):
+    # Payload bodies, broken ones included, are made up for the test.
     at = dt.datetime(2026, 7, 1)
     later = dt.datetime(2026, 8, 1)
     bodies = [
@@ -124,6 +125,7 @@ def test_payload_parsing_and_audit(spark):
 
 
 def test_ppp_series_and_latest(spark):
+    # Made-up purchasing-power payloads, one truncated on purpose.
     rows = [
         (dt.datetime(2026, 7, 1), json.dumps([{"page": 1}, [{"date": "2024", "value": 6.1},
                                                            {"date": "2023", "value": 5.9}]])),
