@@ -270,7 +270,8 @@ def sentences_of(text):
     return out
 
 
-def test_skill_matching_chain(spark, odd_dir):
+def gated_sentences(odd_dir):
+    """(doc, tokens) of every gated sentence, worked out in plain Python."""
     lexicon = table(odd_dir, "word_lexicon")
     vectors = {r["token"]: np.array(r["vector"], dtype=float) for _, r in lexicon.iterrows()
                if r["vector"] is not None}
@@ -284,20 +285,24 @@ def test_skill_matching_chain(spark, odd_dir):
 
     triggers = {t for t, v in vectors.items() if close(v)}
     verbs = set(lexicon[lexicon["pos"] == "VERB"]["token"])
+    for text in table(odd_dir, "scraped_postings")["job_description"].dropna().unique():
+        doc = hashlib.md5(text.encode("utf-8")).hexdigest()
+        for tokens in sentences_of(text):
+            if set(tokens) & triggers or set(tokens[:2]) & verbs:
+                yield doc, tokens
+
+
+def test_skill_matching_chain(spark, odd_dir):
     phrases = table(odd_dir, "skill_phrases")[["skill_id", "phrase"]].drop_duplicates()
     by_phrase = {}
     for _, r in phrases.iterrows():
         by_phrase.setdefault(tuple(r["phrase"].split(" ")), set()).add(r["skill_id"])
     want = set()
-    for text in table(odd_dir, "scraped_postings")["job_description"].dropna().unique():
-        doc = hashlib.md5(text.encode("utf-8")).hexdigest()
-        for tokens in sentences_of(text):
-            if not (set(tokens) & triggers or set(tokens[:2]) & verbs):
-                continue
-            for words, ids in by_phrase.items():
-                n = len(words)
-                if any(tuple(tokens[i:i + n]) == words for i in range(len(tokens) - n + 1)):
-                    want |= {(doc, i) for i in ids}
+    for doc, tokens in gated_sentences(odd_dir):
+        for words, ids in by_phrase.items():
+            n = len(words)
+            if any(tuple(tokens[i:i + n]) == words for i in range(len(tokens) - n + 1)):
+                want |= {(doc, i) for i in ids}
     got = {(r["doc"], r["skill_id"]) for r in reports.match_skills_full(spark, odd_dir).collect()}
     assert got == want
 
@@ -327,3 +332,28 @@ def test_html_to_text(spark, odd_dir):
         want[p["url"]] = text or ""
     got = {r["url"]: r["text"] for r in reports.html_to_text(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_partial_matches(spark, odd_dir):
+    stop = {"a", "an", "and", "as", "at", "by", "for", "in", "of", "on", "or", "the", "to", "with"}
+    phrases = table(odd_dir, "skill_phrases")[["skill_id", "phrase"]].drop_duplicates()
+    entries = []
+    for _, r in phrases.iterrows():
+        words = r["phrase"].split(" ")
+        if len(words) > 1:
+            keys = set(words) - stop
+            if keys:
+                entries.append((r["skill_id"], keys))
+    want = {}
+    for doc, tokens in gated_sentences(odd_dir):
+        present = set(tokens)
+        for skill_id, keys in entries:
+            hit = len(keys & present)
+            if hit:
+                key = (doc, skill_id)
+                want[key] = max(want.get(key, 0.0), hit / len(keys))
+    got = {(r["doc"], r["skill_id"]): r["score"]
+           for r in reports.match_skills_partial(spark, odd_dir).collect()}
+    assert set(got) == set(want)
+    for key, score in want.items():
+        assert got[key] == pytest.approx(score)
