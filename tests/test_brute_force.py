@@ -357,3 +357,16 @@ def test_partial_matches(spark, odd_dir):
     assert set(got) == set(want)
     for key, score in want.items():
         assert got[key] == pytest.approx(score)
+
+
+def test_enrich_is_english_rows_with_their_lists(spark, odd_dir):
+    from pyspark.sql import functions as F
+    english = reports.english_postings(spark, odd_dir)
+    lists = {r["doc"]: (r["hard_skills"], r["soft_skills"])
+             for r in reports.skill_lists(spark, odd_dir).collect()}
+    enriched = reports.enrich_postings(spark, odd_dir).withColumn(
+        "doc", F.md5(F.col("job_description").cast("binary")))
+    assert enriched.count() == english.count()
+    for r in enriched.select("doc", "hard_skills", "soft_skills", "mapped_onet_title").collect():
+        assert (r["hard_skills"], r["soft_skills"]) == lists[r["doc"]]
+        assert r["mapped_onet_title"] is None
