@@ -51,10 +51,20 @@ MOJIBAKE_REPAIRS = [
 HTML_TEXT_REPAIRS = MOJIBAKE_REPAIRS[:9]
 
 
-# Every character Python's ``str.split()`` treats as whitespace, as a regex
-# class that Java and RE2 both read the same way.
+# Every character Python's ``str.split()`` treats as whitespace: tab to
+# carriage return, the four information separators U+001C to U+001F, space,
+# U+0085, NBSP, U+1680, U+2000 to U+200A, U+2028, U+2029, U+202F, U+205F and
+# U+3000.
+WHITESPACE_CHARS = "".join(chr(c) for c in [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+# The same set as a regex class in RE2 syntax (for SQL engines).
 WHITESPACE_CLASS = (r"[\t\n\x0B\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# The same set for Spark's Java regexes: Unicode White_Space plus U+001C to
+# U+001F.  A property class runs several times faster than the spelled-out
+# class; patterns using it must start with the (?U) flag.
+WS = r"[\s\x1C-\x1F]"
 
 
 def _col(col: Column | str) -> Column:
@@ -72,23 +82,23 @@ def blank_to_null(col: Column) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Strip all Unicode whitespace from both ends, like ``str.strip()``."""
-    return F.regexp_replace(_col(col), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.btrim(_col(col), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(col: Column | str) -> Column:
     """Collapse every run of whitespace to one space and strip the ends."""
-    return strip_ws(F.regexp_replace(_col(col), f"{WHITESPACE_CLASS}+", " "))
+    return F.btrim(F.regexp_replace(_col(col), f"(?U){WS}+", " "), F.lit(" "))
 
 
 def split_ws(col: Column | str) -> Column:
     """Whitespace-separated words, like ``str.split()`` (no empty words)."""
-    return F.filter(F.split(_col(col), f"{WHITESPACE_CLASS}+"), lambda w: w != F.lit(""))
+    return F.filter(F.split(_col(col), f"(?U){WS}+"), lambda w: w != F.lit(""))
 
 
 def is_blank(col: Column | str) -> Column:
     """True when NULL or only whitespace."""
     c = _col(col)
-    return c.isNull() | c.rlike(f"^{WHITESPACE_CLASS}*$")
+    return c.isNull() | c.rlike(f"(?U)^{WS}*$")
 
 
 def md5_hex(col: Column) -> Column:

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.functions.text import WHITESPACE_CLASS, md5_hex, strip_ws
+from jobsight.functions.text import WS, md5_hex, strip_ws
 from jobsight.operators.language import doc_languages
 from jobsight.session import spread
 from jobsight.sources.schemas import RAW_FIELDS
@@ -62,14 +62,14 @@ def documents(postings: DataFrame) -> DataFrame:
 
 def sentence_split(text: Column) -> Column:
     """Pieces cut at newlines and after '.', '!' or '?' followed by whitespace."""
-    pieces = F.split(text, f"\\n|(?<=[.!?])(?={WHITESPACE_CLASS})")
+    pieces = F.split(text, f"(?U)\\n|(?<=[.!?])(?={WS})")
     return F.filter(F.transform(pieces, lambda p: strip_ws(p)), lambda p: p != F.lit(""))
 
 
 def tokenize(sentence: Column) -> Column:
     """Lower-case words with edge punctuation stripped; empty tokens dropped."""
     edge = "[" + "".join("\\" + c for c in TOKEN_EDGE) + "]"
-    words = F.split(F.lower(sentence), f"{WHITESPACE_CLASS}+")
+    words = F.split(F.lower(sentence), f"(?U){WS}+")
     stripped = F.transform(words, lambda w: F.regexp_replace(w, f"^{edge}+|{edge}+$", ""))
     return F.filter(stripped, lambda w: w != F.lit(""))
 
