@@ -91,9 +91,9 @@ def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
 def with_language(df: DataFrame, profiles: Profiles, text: str = "job_description") -> DataFrame:
     """``df`` with a ``lang`` column detected from its ``text`` column."""
     keyed = df.withColumn("_doc", md5_hex(F.col(text)))
-    docs = (spread(keyed.where(F.col("_doc").isNotNull())
-                   .select("_doc", F.col(text).alias("text")), "_doc")
-            .dropDuplicates(["_doc"]))
+    # Deduplicate first (combined map-side), then spread only distinct texts.
+    docs = spread(keyed.where(F.col("_doc").isNotNull())
+                  .select("_doc", F.col(text).alias("text")).dropDuplicates(["_doc"]), "_doc")
     langs = doc_languages(docs, profiles, key="_doc")
     return (keyed.join(langs, "_doc", "left")
             .withColumn("lang", F.coalesce(F.col("lang"), F.lit(UNKNOWN))).drop("_doc"))

@@ -57,7 +57,8 @@ def documents(postings: DataFrame) -> DataFrame:
     """Distinct non-NULL descriptions keyed by their MD5 (``doc``)."""
     keyed = (postings.where(F.col("job_description").isNotNull())
              .select(md5_hex(F.col("job_description")).alias("doc"), "job_description"))
-    return spread(keyed, "doc").dropDuplicates(["doc"])
+    # Deduplicate first (combined map-side), then spread only distinct texts.
+    return spread(keyed.dropDuplicates(["doc"]), "doc")
 
 
 def sentence_split(text: Column) -> Column:
