@@ -44,3 +44,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     plan = plan_of(reports.salary_ranges_by_occupation(spark, small_dir))
     assert "ReadSchema: struct<mapped_onet_title:string,median_salary_egp:double," in plan
     assert "PushedFilters: [IsNotNull(mapped_onet_title), IsNotNull(median_salary_egp)]" in plan
+
+
+def test_fact_top_one_is_limited_before_the_shuffle(spark, small_dir):
+    plan = plan_of(reports.star_models(spark, small_dir)["fact_job_postings"])
+    assert "WindowGroupLimit" in plan
+
+
+def test_profile_and_dictionary_joins_are_broadcast(spark, small_dir):
+    english = plan_of(reports.english_postings(spark, small_dir))
+    assert "BroadcastHashJoin" in english and "Generate explode" in english
+    matches = plan_of(reports.match_skills_full(spark, small_dir))
+    assert "BroadcastHashJoin" in matches
