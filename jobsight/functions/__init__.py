@@ -1,0 +1 @@
+"""Column expressions for text and the one-pass HTML page scanner."""

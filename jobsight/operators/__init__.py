@@ -1,0 +1,2 @@
+"""DataFrame operators: page extraction, titles, salaries, language, skills,
+storage, star schema, data tests and market and crawl reports."""

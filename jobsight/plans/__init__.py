@@ -1,0 +1 @@
+"""Ready-to-run jobs over a data folder, and the end-to-end daily run."""

@@ -1,0 +1 @@
+"""Declared table schemas, table readers and the versioned snapshot store."""

@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: first sightings, skill counts, crawl health and
+incremental ingest of load batches."""
