@@ -20,7 +20,7 @@ from jobsight.functions.html import (
     DETAIL_SCAN_FIELDS, DETAIL_SCAN_SCHEMA, LISTING_SCAN_SCHEMA, html_text_lines, scan_detail_page,
     scan_listing_page,
 )
-from jobsight.session import ship_package, spread
+from jobsight.session import ship_package, spread, spread_narrow
 from jobsight.functions.text import (
     HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text,
 )
@@ -67,18 +67,36 @@ def _detail_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def scan_detail_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, scan columns) for each page; pages keep their partitioning."""
+def _scan(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
-    return spread(pages.select("page_id", "html"), "page_id").mapInPandas(
+    return pages.select("page_id", "html").mapInPandas(
         _detail_scanner, "page_id long, " + DETAIL_SCAN_SCHEMA)
 
 
+def scan_detail_pages(pages: DataFrame) -> DataFrame:
+    """(page_id, scan columns) for each page, spread over the task slots."""
+    return _scan(spread(pages.select("page_id", "html"), "page_id"))
+
+
+def latest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """(page_id, url, fetched_at) of the latest successful fetch of every URL."""
+    latest = (pages.where(fetch_ok())
+              .groupBy("url")
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("_p")))
+    return latest.select("_p.page_id", "url", "_p.fetched_at")
+
+
 def scanned_details(pages: DataFrame) -> DataFrame:
-    """Latest successful fetch of each URL with its scan columns."""
-    latest = read_detail_pages(pages)
-    scans = scan_detail_pages(latest)
-    return latest.drop("html").join(scans, "page_id")
+    """Latest successful fetch of each URL with its scan columns.
+
+    Successful fetches are scanned where they are read; the latest fetch per
+    URL is chosen on small columns and joined to the scan results, so page
+    HTML is never shuffled for a large input (late repeats are scanned too,
+    a small share of fetches).
+    """
+    ok = pages.where(fetch_ok()).select("page_id", "html")
+    scans = _scan(spread_narrow(ok, "page_id"))
+    return latest_fetch_ids(pages).join(scans, "page_id")
 
 
 def _listing_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -106,3 +106,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     sc = df.sparkSession.sparkContext
     return df.repartition(max(sc.defaultParallelism, df.rdd.getNumPartitions()), *keys)
+
+
+def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread`, but only when ``df`` has fewer partitions than task slots.
+
+    For inputs read straight from files: large scans already span the slots
+    and are processed where they are read, without a shuffle.
+    """
+    sc = df.sparkSession.sparkContext
+    if df.rdd.getNumPartitions() >= sc.defaultParallelism:
+        return df
+    return df.repartition(sc.defaultParallelism, *keys)
