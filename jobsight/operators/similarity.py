@@ -6,9 +6,8 @@ similarity, so reported scores are exact.  Identical shingle sets are
 collapsed first, so a description copied under many links is compared once.
 
 Company variants are linked through shared company pages and equal
-normalised names; entities are the connected components, found by
-iterative minimum-label propagation over (company, key) pairs with the
-lineage cut by reliable checkpoints.
+normalised names; entities are the connected components of
+the (company, key) link table.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import collapse_ws, split_ws, strip_ws
-from jobsight.session import checkpoint, spread
+from jobsight.operators.components import connected_components
+from jobsight.session import spread
 
 SHINGLE_WORDS = 5
 # Bands x rows per band = number of MinHash functions.  With 5 rows and 24
@@ -105,38 +105,16 @@ def company_keys(scraped: DataFrame) -> DataFrame:
     return by_page.unionByName(by_name).distinct()
 
 
-def company_entity_resolution(scraped: DataFrame, max_rounds: int = 50,
-                              checkpoint_every: int = 3) -> DataFrame:
+def company_entity_resolution(scraped: DataFrame) -> DataFrame:
     """Each distinct company with its entity (least name in its component) and size.
 
-    Labels start as the company itself; each round every key takes the least
-    label of its companies and every company the least label of its keys,
-    until no label changes.
+    Companies and the keys they share form a link table; every connected
+    component of it is one entity, however long the chain of shared keys.
     """
-    edges = company_keys(scraped).persist()
-    labels = edges.select("company").distinct().select("company", F.col("company").alias("label"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        key_label = (edges.join(labels, "company")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        proposed = (edges.join(key_label, "key")
-                    .groupBy("company").agg(F.min("klabel").alias("new")))
-        updated = (labels.join(proposed, "company", "left")
-                   .select("company", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.col("new") < F.col("label")).alias("_changed")))
-        if round_no % checkpoint_every == 0:
-            updated = checkpoint(updated)
-        else:
-            updated = updated.persist()
-        changed = updated.where(F.col("_changed")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("company", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    result = labels.join(sizes, "label").select("company", F.col("label").alias("entity"),
-                                                "size")
-    edges.unpersist()
-    return result
+    links = company_keys(scraped).select(F.concat(F.lit("c:"), "company").alias("company"), "key")
+    # "c:" sorts before the key prefixes, so a component's least node is a company.
+    entities = (connected_components(links).where(F.col("node").startswith("c:"))
+                .select(F.expr("substring(node, 3)").alias("company"),
+                        F.expr("substring(component, 3)").alias("entity")))
+    sizes = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("size"))
+    return entities.join(sizes, "entity").select("company", "entity", "size")

@@ -40,17 +40,14 @@ def build_session(app_name: str = "jobsight", master: str | None = None,
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's checkpoint directory.
 
-    The checkpoint directory is read from ``spark.checkpoint.dir``; when the
-    session has none, the warehouse directory is used instead.  Both are
-    shared storage on a cluster.
+    The checkpoint directory is read from ``spark.checkpoint.dir`` and keeps
+    its scheme, so it names the same place for every process.  Sessions
+    without that setting (tests, a single machine) use the warehouse folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "jobsight", *parts)
+    return "/".join([base.rstrip("/"), "jobsight", *parts])
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -62,6 +59,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def save_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, keeps the data columnar, and
+    gives later joins the table's true size.
+    """
+    path = shared_dir(df.sparkSession, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -94,27 +102,31 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Partitions for a costly stage: the configured shuffle width, and at least one per slot."""
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` over at least the cluster's task slots.
 
     Used before stages whose cost per input byte is high (trigram and token
     explosions, page scans in Python): a small input that arrives as one
     Parquet row group, or a shuffle that adaptive execution would coalesce
-    by bytes, would otherwise run such a stage as a single task.  An
-    explicit partition count is left alone by adaptive coalescing.  The
-    stages it precedes cost far more per byte than the shuffle itself.
+    by bytes, would otherwise run such a stage as a single task.  The count
+    comes from the configuration, so no upstream work runs to find it.
     """
-    sc = df.sparkSession.sparkContext
-    return df.repartition(max(sc.defaultParallelism, df.rdd.getNumPartitions()), *keys)
+    return df.repartition(task_slots(df.sparkSession), *keys)
 
 
 def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
-    """Like :func:`spread`, but only when ``df`` has fewer partitions than task slots.
+    """Like :func:`spread`, but only when ``df`` is read from fewer files than task slots.
 
-    For inputs read straight from files: large scans already span the slots
-    and are processed where they are read, without a shuffle.
+    Larger scans already span the slots and are processed where they are
+    read, without a shuffle.
     """
-    sc = df.sparkSession.sparkContext
-    if df.rdd.getNumPartitions() >= sc.defaultParallelism:
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= slots:
         return df
-    return df.repartition(sc.defaultParallelism, *keys)
+    return df.repartition(slots, *keys)
