@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm import packing, secrets, token_files
+from jobsight.llm import near_duplicates, packing, quality, secrets, token_files, web_archive
+
+# Documents that score below this are rejected.
+LEAST_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +53,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"),
                                   _tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def _quality_scores(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    return quality.score_quality(docs, _table(spark, folder, "labels"),
+                                 training=quality.fold("doc_id") != 0,
+                                 calibrating=quality.fold("doc_id") == quality.CALIBRATION_FOLD)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned without the fifth of the labels that is held out."""
+    return _quality_scores(spark, folder, _table(spark, folder, "documents")).select(
+        "doc_id", (quality.fold("doc_id") == 0).alias("held_out"), "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates: 85 % of three-word shingles in common."""
+    groups = near_duplicates.group_near_duplicates(
+        _table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back from the web archives written."""
+    archives = web_archive.write_archives(_table(spark, folder, "pages"))
+    return web_archive.read_captures(archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
