@@ -7,10 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm import near_duplicates, packing, quality, secrets, token_files, web_archive, winnowing
+from jobsight.llm import (
+    near_duplicates, packing, quality, secrets, token_files, url_filter, web_archive, winnowing,
+)
 
 # Documents that score below this are rejected.
 LEAST_QUALITY = 0.3
+URL_RULES = [url_filter.Rule(*rule) for rule in (
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/"))]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +113,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def _digest(marks: str) -> Column:
     return F.lower(F.concat(F.hex(F.xxhash64(marks)), F.hex(F.xxhash64(F.lit(1), marks))))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page, and the rule that says so."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
