@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm import (
-    near_duplicates, packing, quality, secrets, token_files, url_filter, web_archive, winnowing,
+    decontamination, near_duplicates, packing, quality, secrets, token_files, url_filter, web_archive, winnowing,
 )
 
 # Documents that score below this are rejected.
@@ -118,3 +118,8 @@ def _digest(marks: str) -> Column:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block every page, and the rule that says so."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents in which a benchmark item occurs, word for word or paraphrased."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -27,6 +27,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    if len(_HASHES) > _MOST_WORDS:
+        _HASHES.clear()
+    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of ``size`` words.
 
@@ -35,9 +42,7 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = words_of(text)
     if len(words) < size:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
-    if len(_HASHES) > _MOST_WORDS:
-        _HASHES.clear()
-    hashed = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    hashed = word_hashes(words)
     n = len(words) - size + 1
     runs = hashed[:n].copy()
     for nth in range(1, size):
