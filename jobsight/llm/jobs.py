@@ -8,7 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm import (
-    decontamination, near_duplicates, packing, quality, secrets, token_files, url_filter, web_archive, winnowing,
+    decontamination,
+    licenses,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    token_files,
+    url_filter,
+    web_archive,
+    winnowing,
 )
 
 # Documents that score below this are rejected.
@@ -123,3 +132,9 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in which a benchmark item occurs, word for word or paraphrased."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every document, its own or that of its language's or source's folder."""
+    path = F.concat_ws("/", "source", "lang", F.concat(F.col("doc_id").cast("string"), F.lit(".txt")))
+    return licenses.scan_licences(_table(spark, folder, "documents").withColumn("path", path))
