@@ -19,6 +19,7 @@ from jobsight.llm import (
     web_archive,
     winnowing,
 )
+from jobsight.session import save_table
 
 # Documents that score below this are rejected.
 LEAST_QUALITY = 0.3
@@ -138,3 +139,32 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence of every document, its own or that of its language's or source's folder."""
     path = F.concat_ws("/", "source", "lang", F.concat(F.col("doc_id").cast("string"), F.lit(".txt")))
     return licenses.scan_licences(_table(spark, folder, "documents").withColumn("path", path))
+
+
+# Stages of the corpus pipeline: functions of (spark, documents, folder).
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose quality score does not reject them; those without a key stay."""
+    poor = save_table(_quality_scores(spark, folder, docs).where(F.col("score") < LEAST_QUALITY).select("doc_id"))
+    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group with 80 % of five-word shingles in common."""
+    return near_duplicates.drop_near_duplicates(docs).select(docs.columns)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in which no benchmark item occurs."""
+    return decontamination.drop_contaminated(docs, _table(spark, folder, "benchmark")).select(docs.columns)
+
+
+def mask_document_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, their secrets replaced by the kind of secret."""
+    return secrets.mask_secrets(docs)
+
+
+def pack_kept_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token pieces of all documents with their places in sequences of 2048 tokens."""
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"), end_id=0)

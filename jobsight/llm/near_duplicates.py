@@ -155,9 +155,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates: that with the least key.
 
-    Documents without words or without a key stay.  Of rows that repeat a key
-    one stays.
+    Documents without words or without a key stay.  Rows that repeat a key are
+    one document and share its fate.
     """
     groups = group_near_duplicates(docs, shingle_words, percent, key=key, text=text)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key)
+    gone = save_table(groups.where(F.col(key) != F.col("component_id")).select(key))
     return docs.join(gone, key, "left_anti")
