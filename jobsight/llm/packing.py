@@ -61,37 +61,36 @@ def best_filling(counts: np.ndarray, space: int) -> list[int]:
     is no better.  Of equal fillings the one of fewer, larger documents stays:
     it dominates the others, whose smaller documents fit elsewhere too.
     """
-    lengths = np.arange(space + 1)
-    free = counts[:space + 1] > 0
-    free[0] = True  # no document
-    floor = np.maximum.accumulate(np.where(free, lengths, 0))  # longest that fits
-    best, left = [], space
-    used = counts.copy()
-    while left:  # best fit
-        fits = np.flatnonzero(used[1:left + 1])
-        if not len(fits):
-            break
+    best, used, left = [], counts.copy(), space
+    while left and len(fits := np.flatnonzero(used[1:left + 1])):  # best fit
         best.append(int(fits[-1]) + 1)
         used[best[-1]] -= 1
         left -= best[-1]
-    waste = left
-    for head in ([0], np.flatnonzero(free)[:0:-1]):
-        for first in map(int, head):
-            rest = space - first
-            if not waste or (first and 3 * first < space - waste):
-                break  # three documents no longer than this cannot do better
-            second = lengths[:rest + 1][free[:rest + 1]]
-            second = second[second <= first] if first else second
-            third = np.minimum(floor[rest - second], second)
-            third = floor[third]
-            order = np.argmax(second + third)
-            chosen = [n for n in (first, int(second[order]), int(third[order])) if n]
-            if rest - second[order] - third[order] < waste and all(
-                    counts[n] >= chosen.count(n) for n in chosen):
-                best, waste = chosen, int(rest - second[order] - third[order])
+    for first in (0, *map(int, np.flatnonzero(counts[:space + 1])[::-1])):
+        # Two documents more, no longer than this one, cannot do better below a third.
+        if not left or (first and 3 * first <= space - left):
+            break
+        rest = counts[:(first or space) + 1].copy()
+        rest[first] -= 1
+        pair = _best_pair(rest, space - first)
+        if (waste := space - first - sum(pair)) < left:
+            best, left = [n for n in (first, *pair) if n], waste
     return best
 
 
+def _best_pair(counts: np.ndarray, space: int) -> tuple[int, int]:
+    """The two lengths (0 for none) that fill most of ``space``, the longest possible first."""
+    lengths = np.arange(len(counts))
+    have = counts > 0
+    have[0] = True
+    longest = np.maximum.accumulate(np.where(have, lengths, 0))  # that is no longer than this
+    one = lengths[:space + 1][have[:space + 1]][::-1]
+    two = longest[np.minimum(space - one, one)]
+    two = np.where((two == one) & (counts[one] < 2), longest[np.maximum(one - 1, 0)], two)
+    at = np.argmax(one + two)
+    return int(one[at]), int(two[at])
+
+
 @dataclass
 class Plan:
     """Places of documents by length and rank: one row per pattern and length in it."""

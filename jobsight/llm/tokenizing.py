@@ -75,7 +75,8 @@ class TextEncoder:
         whole, marked = set(), []
         for piece in new:
             word = piece.rstrip(_MARKS)
-            if word != piece and word[-1:].isalpha() and not word[0].isspace():
+            # A letter must also be one in lower case, as some become a letter and a mark.
+            if word != piece and word[-1:].lower().isalpha() and not word[0].isspace():
                 marked.append((piece, word))
                 whole.add(word)
             elif self._drops_spaces or not _open(piece):
