@@ -1,9 +1,10 @@
 """Connected components of a link table, by random contraction.
 
-Every round each node points at the neighbour (or itself) that comes first in
-a fresh random order, and the links are redrawn between the nodes pointed at.
-That removes a constant share of the nodes whatever the graph's shape, so long
-chains need as few rounds as stars: about the logarithm of the number of nodes.
+Every round each node points at the neighbour (or itself) that comes first, and
+the links are redrawn between the nodes pointed at.  Nodes are ordered by value
+and by a fresh random rank in turn: the first folds stars around a least node
+at once, the second removes a constant share of the nodes whatever the graph's
+shape, so long chains need about as many rounds as the logarithm of their length.
 """
 
 from __future__ import annotations
@@ -48,4 +49,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _order(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.col(node), F.lit(seed)).alias("rank"), F.col(node).alias("node"))
+    rank = F.xxhash64(F.col(node), F.lit(seed)) if seed % 2 else F.lit(0).cast("long")
+    return F.struct(rank.alias("rank"), F.col(node).alias("node"))

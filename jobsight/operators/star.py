@@ -198,6 +198,45 @@ def skill_demand_by_country(fact: DataFrame, locations: DataFrame, bridge: DataF
             .agg(F.count(F.lit(1)).alias("postings")))
 
 
+def skill_demand_by_company(fact: DataFrame, companies: DataFrame, bridge: DataFrame,
+                            skills: DataFrame) -> DataFrame:
+    """Distinct postings per (company name, skill name) over the star schema."""
+    posting_company = (fact.where(F.col("posting_id").isNotNull())
+                       .join(companies.select("company_id", "company_name"), "company_id")
+                       .select("posting_id", "company_name").distinct())
+    posting_skill = (bridge.where(F.col("posting_id").isNotNull())
+                     .join(skills.select("skill_id", "skill_name").distinct(), "skill_id")
+                     .select("posting_id", "skill_name").distinct())
+    return (posting_skill.join(posting_company, "posting_id")
+            .groupBy("company_name", "skill_name").agg(F.count(F.lit(1)).alias("postings")))
+
+
+def salary_by_flexibility(staged: DataFrame) -> DataFrame:
+    """Median posting salary per (country, workplace flexibility)."""
+    return (staged.where(F.col("median_salary_egp").isNotNull()).groupBy("country", "job_flexibility")
+            .agg(F.count(F.lit(1)).alias("postings"),
+                 F.percentile("median_salary_egp", F.lit(0.5)).alias("median_salary")))
+
+
+CUBE_DIMENSIONS = ["country", "mapped_onet_title", "job_flexibility"]
+
+
+def market_cube(staged: DataFrame) -> DataFrame:
+    """Postings, companies and median salary for every subset of the dimensions.
+
+    Rows equal in dimensions, company and salary are counted first, so the
+    eight-fold expansion works on the counts.
+    """
+    counted = (staged.groupBy(*CUBE_DIMENSIONS, "company_name", "median_salary_egp")
+               .agg(F.count(F.lit(1)).alias("rows")))
+    inside = [F.when(F.grouping(c) == 0, c) for c in CUBE_DIMENSIONS]
+    return (counted.cube(*CUBE_DIMENSIONS)
+            .agg(F.concat_ws(",", *inside).alias("grouped_by"), F.sum("rows").alias("postings"),
+                 F.count_distinct("company_name").alias("companies"),
+                 F.percentile("median_salary_egp", F.lit(0.5), F.col("rows")).alias("median_salary"))
+            .select("grouped_by", *CUBE_DIMENSIONS, "postings", "companies", "median_salary"))
+
+
 def flexibility_mix_by_country(staged: DataFrame) -> DataFrame:
     """Postings and share of each flexibility value within its country."""
     counts = staged.groupBy("country", "job_flexibility").agg(F.count(F.lit(1)).alias("postings"))
@@ -245,6 +284,20 @@ def publish_star(staged: DataFrame, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "table string, rows long, location string")
 
 
+def market_sql(run_date: dt.date) -> dict[str, str]:
+    """Reference SQL of the reports over the staged rows."""
+    staged = f"with staged as ({staging_sql(run_date)})"
+    median = "quantile_cont(median_salary_egp, 0.5) as median_salary"
+    inside = ", ".join(f"case when grouping({c}) = 0 then '{c}' end" for c in CUBE_DIMENSIONS)
+    return {
+        "salary_by_flexibility": f"""{staged} select country, job_flexibility, count(*) as postings, {median}
+            from staged where median_salary_egp is not null group by all""",
+        "market_cube": f"""{staged} select concat_ws(',', {inside}) as grouped_by, {', '.join(CUBE_DIMENSIONS)},
+            count(*) as postings, count(distinct company_name) as companies, {median}
+            from staged group by cube ({', '.join(CUBE_DIMENSIONS)})""",
+    }
+
+
 def staging_sql(run_date: dt.date) -> str:
     """Reference SQL for :func:`stage_postings` over a ``raw_postings`` view."""
     sp = SPACE_SEPARATORS

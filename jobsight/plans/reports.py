@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import (
-    activity, language, market, pages, quality, salaries, similarity, skills, star, titles,
+    activity, forecast, history, language, market, pages, quality, salaries, similarity, skills, star, titles,
     upsert, validation,
 )
 from jobsight.session import shared_dir
@@ -239,6 +239,22 @@ def skill_demand_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         models["fact_job_posting_skill"], models["dim_skills"])
 
 
+def skill_demand_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills each employer asks for."""
+    models = star.build_star(_staged(spark, tables_dir))
+    return star.skill_demand_by_company(models["fact_job_postings"], models["dim_company"],
+                                        models["fact_job_posting_skill"], models["dim_skills"])
+
+
+def salary_by_flexibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.salary_by_flexibility(_staged(spark, tables_dir))
+
+
+def market_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The market dashboard's figures with all subtotals."""
+    return star.market_cube(_staged(spark, tables_dir))
+
+
 def flexibility_mix_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.flexibility_mix_by_country(_staged(spark, tables_dir))
 
@@ -247,6 +263,24 @@ def employment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.employment_type_mix(_staged(spark, tables_dir))
 
 
+def career_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.career_moves(_t(spark, tables_dir, "raw_postings"))
+
+
+def skill_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly skill demand forecast for four weeks that the forecast has not seen."""
+    loads = _t(spark, tables_dir, "posting_loads")
+    return forecast.skill_demand_forecast(loads, market.skill_demand_trend(loads))
+
+
+def repost_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.repost_intervals(_t(spark, tables_dir, "posting_sightings"))
+
+
+def posting_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.posting_history(_t(spark, tables_dir, "posting_sightings"))
+
+
 # --- pages ---------------------------------------------------------------------
 
 def read_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

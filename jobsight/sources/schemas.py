@@ -79,10 +79,16 @@ WORD_LEXICON_SCHEMA = _struct(("token", StringType()), ("vector", ArrayType(Floa
 LANGUAGE_PROFILES_SCHEMA = _struct(("lang", StringType()), ("ngram", StringType()),
                                    ("log_weight", DoubleType()))
 
+SIGHTINGS_SCHEMA = _struct(
+    ("batch_id", LongType()), ("scraped_at", TimestampType()), ("job_link", StringType()),
+    ("posted_on", DateType()), ("company", StringType()), ("job_title", StringType()),
+    ("location", StringType()), ("employment_type", StringType()), ("job_flexibility", StringType()))
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "raw_postings": RAW_SCHEMA,
     "scraped_postings": SCRAPED_SCHEMA,
     "posting_loads": LOADS_SCHEMA,
+    "posting_sightings": SIGHTINGS_SCHEMA,
     "listing_pages": LISTING_PAGES_SCHEMA,
     "detail_pages": DETAIL_PAGES_SCHEMA,
     "occupation_titles": OCCUPATION_TITLES_SCHEMA,

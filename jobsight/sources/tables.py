@@ -27,22 +27,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
     return df.select(*[F.col(f.name) for f in schema.fields])
 
-
-def read_raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_postings")
-
-
-def read_scraped_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "scraped_postings")
-
-
-def read_posting_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "posting_loads")
-
-
-def read_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "listing_pages")
-
-
-def read_detail_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "detail_pages")

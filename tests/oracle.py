@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["occupation_titles", "salary_payloads", "ppp_payloads", "skill_phrases",
           "word_lexicon", "language_profiles", "listing_pages", "detail_pages",
-          "scraped_postings", "raw_postings", "posting_loads"]
+          "scraped_postings", "raw_postings", "posting_loads", "posting_sightings"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ import pytest
 
 from jobsight.functions.text import WHITESPACE_CLASS
 from jobsight.operators import (
-    activity, language, market, pages, quality, salaries, star, validation,
+    activity, history, language, market, pages, quality, salaries, star, validation,
 )
 from jobsight.plans import reports
 from oracle import assert_same
@@ -37,6 +37,9 @@ CASES = {
     "salary_by_country": market.SALARY_BY_COUNTRY_SQL,
     "histogram_stats": salaries.HISTOGRAM_STATS_SQL,
     "localize_salaries": salaries.LOCALIZE_SALARIES_SQL,
+    "repost_intervals": history.REPOST_INTERVALS_SQL,
+    "posting_history": history.POSTING_HISTORY_SQL,
+    **star.market_sql(reports.RUN_DATE),
     **STAR_SQL,
 }
 
