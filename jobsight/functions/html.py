@@ -23,6 +23,10 @@ VOID_ELEMENTS = frozenset({
     "menuitem", "spacer",
 })
 HIDDEN_TEXT = frozenset({"script", "style", "template"})
+# Of these, what is no text at all; a template's text still tells about the job.
+CODE = frozenset({"script", "style"})
+# Half of a surrogate pair, which JSON escapes can spell but no text can hold.
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 
 # Employment keywords; '.?' stands for any one character or none.
 EMPLOYMENT_PATTERN = re.compile(
@@ -59,31 +63,53 @@ class _Scanner(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[_Element] = []
-        self.hidden = 0
+        self.hidden = self.code = 0
+        self._pieces: list[str] = []
+
+    def handle_data(self, data):
+        self._pieces.append(data)
+
+    def end_text(self):
+        """Hand on the text since the last tag as one node; the parser delivers it in pieces."""
+        if self._pieces:
+            data, self._pieces = "".join(self._pieces), []
+            self.handle_text(data)
+
+    def handle_comment(self, data):
+        self.end_text()
+
+    def close(self):
+        super().close()
+        self.end_text()
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         element = _Element(tag)
         self.on_start(tag, attrs, element)
         if tag in VOID_ELEMENTS:
             return
-        if tag in HIDDEN_TEXT:
-            self.hidden += 1
+        self.hidden += tag in HIDDEN_TEXT
+        self.code += tag in CODE
         self.stack.append(element)
 
     def handle_startendtag(self, tag, attrs):
+        self.end_text()
         element = _Element(tag)
         self.on_start(tag, attrs, element)
 
     def handle_endtag(self, tag):
+        self.end_text()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
                 for closed in self.stack[i:]:
-                    if closed.tag in HIDDEN_TEXT:
-                        self.hidden -= 1
+                    self.hidden -= closed.tag in HIDDEN_TEXT
+                    self.code -= closed.tag in CODE
                 del self.stack[i:]
                 return
 
-    def handle_data(self, data):
+    def handle_text(self, data):
+        if not self.code:
+            self.on_page_text(data)
         if self.hidden:
             self.on_hidden_data(data)
             return
@@ -95,6 +121,9 @@ class _Scanner(HTMLParser):
     def on_start(self, tag, attrs, element):
         pass
 
+    def on_page_text(self, data):
+        pass
+
     def on_text(self, data):
         pass
 
@@ -102,6 +131,17 @@ class _Scanner(HTMLParser):
         pass
 
 
+def sound(value):
+    """``value`` with half surrogate pairs in its strings replaced, so that it can be stored."""
+    if isinstance(value, str):
+        return _HALF_PAIR.sub("\N{REPLACEMENT CHARACTER}", value)
+    if isinstance(value, list):
+        return [sound(v) for v in value]
+    if isinstance(value, dict):
+        return {k: sound(v) for k, v in value.items()}
+    return value
+
+
 def text_of(nodes: list[str] | None, sep: str) -> str | None:
     """Text nodes stripped, empty ones dropped, joined with ``sep``."""
     if nodes is None:
@@ -165,13 +205,13 @@ class DetailScanner(_Scanner):
         element.captures.append(nodes)
         return nodes
 
-    def on_text(self, data):
+    def on_page_text(self, data):
         self.page_text.append(data)
 
     def handle_endtag(self, tag):
+        super().handle_endtag(tag)
         if tag == "script":
             self._script = None
-        super().handle_endtag(tag)
 
     def on_hidden_data(self, data):
         if self._script is not None:
@@ -229,7 +269,7 @@ def scan_detail_page(html: str | None) -> dict:
         flexibility = "On-site"
     else:
         flexibility = None
-    return {
+    return sound({
         "parsed": True,
         "has_h1": scanner.h1_first is not None,
         "title_topcard": text_of(scanner.h1_topcard, ""),
@@ -244,7 +284,7 @@ def scan_detail_page(html: str | None) -> dict:
         "tier4_text": text_of(tier4, "\n"),
         "employment_type": employment.group(1).title() if employment else None,
         "flexibility": flexibility,
-    }
+    })
 
 
 DETAIL_SCAN_FIELDS = [
@@ -283,7 +323,7 @@ class ListingScanner(_Scanner):
                             entry[1] = href
 
     def handle_data(self, data):
-        return
+        pass
 
 
 def scan_listing_page(html: str | None) -> dict:
@@ -296,9 +336,9 @@ def scan_listing_page(html: str | None) -> dict:
         scanner.close()
     except (AssertionError, ValueError):
         pass
-    return {"li_count": scanner.li_count,
-            "links": [{"pos": pos, "href": href} for pos, href in scanner.links
-                      if href is not None]}
+    return sound({"li_count": scanner.li_count,
+                  "links": [{"pos": pos, "href": href} for pos, href in scanner.links
+                            if href is not None]})
 
 
 LISTING_SCAN_SCHEMA = "li_count int, links array<struct<pos:int, href:string>>"
@@ -323,4 +363,4 @@ def html_text_lines(text: str | None) -> str:
         scanner.close()
     except (AssertionError, ValueError):
         pass
-    return text_of(scanner.nodes, "\n")
+    return sound(text_of(scanner.nodes, "\n"))

@@ -266,7 +266,7 @@ def distinct_companies_approx(scraped: DataFrame, rsd: float = 0.01,
     estimate = base.groupBy(*keys).agg(F.approx_count_distinct("company", rsd).alias("_est"))
     small = estimate.where(F.col("_est") < exact_below).select(*keys)
     small_keyed = small.select(F.coalesce("country", F.lit("\u0000")).alias("_c"), "month")
-    exact = (base.join(F.broadcast(small_keyed),
+    exact = (base.join(small_keyed,
                        (F.coalesce("country", F.lit("\u0000")) == F.col("_c"))
                        & (base["month"] == small_keyed["month"]), "left_semi")
              .groupBy(*keys).agg(F.countDistinct("company").alias("_exact")))
@@ -318,7 +318,7 @@ def search_postings(scraped: DataFrame, keywords: Sequence[str], place: str,
 def keyword_pattern(keywords: Sequence[str]) -> str:
     """Case-insensitive alternation of literal keywords bounded by non-word characters."""
     quoted = "|".join(_quote(k) for k in keywords)
-    return f"(?i)(^|[^\\p{{L}}\\p{{Nd}}_])({quoted})([^\\p{{L}}\\p{{Nd}}_]|$)"
+    return f"(?iu)(^|[^\\p{{L}}\\p{{Nd}}_])({quoted})([^\\p{{L}}\\p{{Nd}}_]|$)"
 
 
 def _quote(text: str) -> str:

@@ -6,8 +6,8 @@ a fixed penalty for trigrams the profile lacks:
 
     score(lang) = sum over matched trigrams of (w + 15)  -  15 * trigram_count
 
-Trigrams are exploded JVM-side, meet the profile table in a broadcast hash
-join (the profiles are a fixed-size lookup, size-checked), and are summed
+Trigrams are exploded JVM-side, meet the profile table in a join (a broadcast
+one as long as the profiles are small), and are summed
 per description with map-side partial aggregation, so only a few numbers
 per description are shuffled.  Each distinct description is scored once
 and its language joined back to the rows.
@@ -25,8 +25,6 @@ from jobsight.session import spread
 
 # Log weight assumed for a trigram missing from a language's profile.
 MISSING_TRIGRAM = -15.0
-# Profiles larger than this are not broadcast.
-MAX_PROFILE_ROWS = 1_000_000
 UNKNOWN = "unknown"
 
 
@@ -38,11 +36,8 @@ class Profiles:
 
 
 def load_profiles(profiles: DataFrame) -> Profiles:
-    """Profile rows (one per language and trigram) ready for broadcasting."""
-    per_lang = profiles.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
-    if sum(r["n"] for r in per_lang) > MAX_PROFILE_ROWS:
-        raise ValueError(f"language profiles exceed {MAX_PROFILE_ROWS} rows")
-    languages = sorted(r["lang"] for r in per_lang)
+    """Profile rows (one per language and trigram) as gains over a missing trigram."""
+    languages = sorted(r["lang"] for r in profiles.select("lang").distinct().collect())
     table = profiles.select(F.col("ngram").alias("gram"), "lang",
                             (F.col("log_weight") - F.lit(MISSING_TRIGRAM)).alias("_gain"))
     return Profiles(table, languages)
@@ -71,7 +66,7 @@ def doc_languages(docs: DataFrame, profiles: Profiles, key: str = "doc",
     grams = lowered.select(key, F.explode(trigrams(F.col("_t"))).alias("gram"))
     # Callers pass distinct keys; should a key repeat, its k copies are
     # summed k times and the division by k below undoes that.
-    gains = (grams.join(F.broadcast(profiles.table), "gram")
+    gains = (grams.join(profiles.table, "gram")
              .groupBy(key).agg(*[F.sum(F.when(F.col("lang") == lang, F.col("_gain")))
                                  .alias(f"_g_{i}") for i, lang in enumerate(profiles.languages)]))
     scored = sized.join(gains, key, "left")

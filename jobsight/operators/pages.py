@@ -20,7 +20,7 @@ from jobsight.functions.html import (
     DETAIL_SCAN_FIELDS, DETAIL_SCAN_SCHEMA, LISTING_SCAN_SCHEMA, html_text_lines, scan_detail_page,
     scan_listing_page,
 )
-from jobsight.session import ship_package, spread, spread_narrow
+from jobsight.session import ship_package, spread_narrow
 from jobsight.functions.text import (
     HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text,
 )
@@ -74,8 +74,8 @@ def _scan(pages: DataFrame) -> DataFrame:
 
 
 def scan_detail_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, scan columns) for each page, spread over the task slots."""
-    return _scan(spread(pages.select("page_id", "html"), "page_id"))
+    """(page_id, scan columns) for each page, scanned where it is read."""
+    return _scan(spread_narrow(pages.select("page_id", "html"), "page_id"))
 
 
 def latest_fetch_ids(pages: DataFrame) -> DataFrame:
@@ -102,18 +102,15 @@ def scanned_details(pages: DataFrame) -> DataFrame:
 def _listing_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         scans = [scan_listing_page(h) for h in batch["html"]]
-        yield pd.DataFrame({
-            "page_id": batch["page_id"].values,
-            "li_count": [s["li_count"] for s in scans],
-            "links": [s["links"] for s in scans],
-        })
+        yield batch.drop(columns="html").assign(
+            li_count=[s["li_count"] for s in scans], links=[s["links"] for s in scans])
 
 
 def scan_listing_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, li_count, links) for each listing page."""
+    """(page_id, crawl_id, page_no, li_count, links) for each listing page, scanned where it is read."""
     ship_package(pages.sparkSession)
-    return spread(pages.select("page_id", "html"), "page_id").mapInPandas(
-        _listing_scanner, "page_id long, " + LISTING_SCAN_SCHEMA)
+    return spread_narrow(pages.select("page_id", "crawl_id", "page_no", "html"), "page_id").mapInPandas(
+        _listing_scanner, "page_id long, crawl_id long, page_no int, " + LISTING_SCAN_SCHEMA)
 
 
 def extract_titles(scanned: DataFrame) -> DataFrame:
@@ -218,8 +215,7 @@ def quarantine_bad_pages(listing: DataFrame, detail: DataFrame) -> DataFrame:
 def listing_links(listing: DataFrame, site_url: str = SITE_URL) -> DataFrame:
     """One row per card link of every successfully fetched listing page."""
     ok = listing.where(fetch_ok())
-    scans = scan_listing_pages(ok)
-    links = (ok.drop("html").join(scans, "page_id")
+    links = (scan_listing_pages(ok)
              .select("page_id", "crawl_id", "page_no", F.explode("links").alias("l")))
     return links.select("page_id", "crawl_id", "page_no", F.col("l.pos").alias("pos"),
                         F.col("l.href").alias("href"),

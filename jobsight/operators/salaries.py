@@ -30,6 +30,12 @@ select title_pos, lower(Title) as title from occupation_titles where Title is no
 """
 
 
+def _repeated_keys_allowed(payloads: DataFrame) -> DataFrame:
+    """JSON objects may repeat a key; the last one counts, as for most parsers."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return payloads
+
+
 def _histogram_entries(body: Column) -> Column:
     """Entries of the payload's ``histogram`` object as a map, NULL if absent."""
     return F.try_variant_get(F.try_parse_json(body), "$.histogram", "map<string,variant>")
@@ -44,7 +50,7 @@ def _valid_entry(key: Column, value: Column) -> Column:
 
 def latest_payloads(payloads: DataFrame) -> DataFrame:
     """Per title, the body of its newest payload (ties: greatest non-NULL body)."""
-    return (payloads.groupBy("title")
+    return (_repeated_keys_allowed(payloads).groupBy("title")
             .agg(F.max(F.struct("fetched_at", "body")).alias("_p"))
             .select("title", F.col("_p.body").alias("body")))
 
@@ -162,7 +168,7 @@ def localize_salaries(stats: DataFrame, ppp: DataFrame) -> DataFrame:
 
 def salary_payload_audit(payloads: DataFrame) -> DataFrame:
     """Every payload row with why it yields no statistics, or 'usable'."""
-    parsed = payloads.select("title", "fetched_at", "body",
+    parsed = _repeated_keys_allowed(payloads).select("title", "fetched_at", "body",
                              F.try_parse_json(F.col("body")).alias("_v"))
     hist = F.try_variant_get(F.col("_v"), "$.histogram", "map<string,variant>")
     with_hist = parsed.select("title", "fetched_at", "body", "_v", hist.alias("_h"))

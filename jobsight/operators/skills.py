@@ -87,7 +87,8 @@ def _cosine(a: Column, b: Column) -> Column:
     dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
     na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, v: s + v * v))
     nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda s, v: s + v * v))
-    return dot / (na * nb)
+    # A zero vector points nowhere, and one with a NaN is like no other.
+    return F.nanvl(F.try_divide(dot, na * nb), F.lit(-2.0))
 
 
 def _trigger_condition(lexicon: DataFrame, seeds, threshold: float) -> Column:
@@ -121,16 +122,16 @@ def gate_flags(sentences: DataFrame, lexicon: DataFrame, seeds=SEED_WORDS,
                threshold: float = TRIGGER_SIMILARITY) -> DataFrame:
     """Sentences with ``trigger`` and ``task`` flags.
 
-    The trigger and verb word sets come from the (bounded, size-checked)
-    lexicon in one pass and are inlined as arrays, so the flags are
-    computed in place without a shuffle.
+    The trigger and verb words come from the lexicon in one pass and are
+    inlined as arrays, so the flags are computed in place without a shuffle.
+    Lists too long for that are joined to the tokens, with the same result.
     """
-    words = (lexicon.select("token", _trigger_condition(lexicon, seeds, threshold).alias("t"),
-                            F.coalesce(F.col("pos") == "VERB", F.lit(False)).alias("v"))
-             .where(F.col("t") | F.col("v"))
-             .limit(MAX_INLINE_WORDS + 1).collect())
+    listed = (lexicon.select("token", _trigger_condition(lexicon, seeds, threshold).alias("t"),
+                             F.coalesce(F.col("pos") == "VERB", F.lit(False)).alias("v"))
+              .where(F.col("t") | F.col("v")))
+    words = listed.limit(MAX_INLINE_WORDS + 1).collect()
     if len(words) > MAX_INLINE_WORDS:
-        raise ValueError("word lists too large to inline")
+        return _joined_flags(sentences, listed)
     triggers = sorted({r["token"] for r in words if r["t"]})
     verbs = sorted({r["token"] for r in words if r["v"]})
     trigger_arr = F.lit(triggers).cast("array<string>")
@@ -142,6 +143,16 @@ def gate_flags(sentences: DataFrame, lexicon: DataFrame, seeds=SEED_WORDS,
         .alias("task"))
 
 
+def _joined_flags(sentences: DataFrame, listed: DataFrame) -> DataFrame:
+    """The flags of :func:`gate_flags` from a join of every token with the word list."""
+    tokens = sentences.select("doc", "sent_pos", F.posexplode("tokens").alias("_at", "token"))
+    flags = (tokens.join(listed, "token").groupBy("doc", "sent_pos")
+             .agg(F.max("t").alias("_t"), F.max(F.col("v") & (F.col("_at") < 2)).alias("_v")))
+    return (sentences.join(flags, ["doc", "sent_pos"], "left")
+            .select(*[sentences[c] for c in sentences.columns],
+                    F.coalesce("_t", F.lit(False)).alias("trigger"), F.coalesce("_v", F.lit(False)).alias("task")))
+
+
 def trigger_sentences(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.coalesce("trigger", F.lit(False))).select("doc", "sent_pos")
 
@@ -160,7 +171,7 @@ def match_skills_full(flagged: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(doc, skill_id) whose phrase occurs as consecutive tokens of a gated sentence.
 
     Each gated sentence yields its n-grams for the phrase lengths present in
-    the dictionary; they meet the dictionary in a broadcast equi-join.
+    the dictionary; they meet the dictionary in an equi-join.
     """
     dict_phrases = phrases(dictionary).select(
         "skill_id", F.array_join("ptokens", " ").alias("gram"), F.size("ptokens").alias("n"))
@@ -177,7 +188,7 @@ def match_skills_full(flagged: DataFrame, dictionary: DataFrame) -> DataFrame:
     grams = (F.flatten(F.array(*[ngrams(n) for n in lengths])) if lengths
              else F.array().cast("array<string>"))
     exploded = gated.select("doc", F.explode(F.array_distinct(grams)).alias("gram"))
-    return (exploded.join(F.broadcast(dict_phrases.select("gram", "skill_id")), "gram")
+    return (exploded.join(dict_phrases.select("gram", "skill_id"), "gram")
             .select("doc", "skill_id").distinct())
 
 
@@ -186,7 +197,7 @@ def match_skills_partial(flagged: DataFrame, dictionary: DataFrame) -> DataFrame
 
     A phrase's score in a gated sentence is the share of its distinct
     non-stop-word tokens present in the sentence.  Tokens meet phrase tokens
-    in a broadcast equi-join; common stop words are left out of the join.
+    in an equi-join; common stop words are left out of the join.
     """
     ptoks = (phrases(dictionary).where(F.size("ptokens") > 1)
              .select("skill_id", "phrase", F.explode(F.array_distinct("ptokens")).alias("tok"))
@@ -194,10 +205,10 @@ def match_skills_partial(flagged: DataFrame, dictionary: DataFrame) -> DataFrame
     sizes = ptoks.groupBy("skill_id", "phrase").agg(F.count(F.lit(1)).alias("_size"))
     gated = (flagged.where(F.col("trigger") | F.col("task"))
              .select("doc", "sent_pos", F.explode(F.array_distinct("tokens")).alias("tok")))
-    hits = (gated.join(F.broadcast(ptoks), "tok")
+    hits = (gated.join(ptoks, "tok")
             .groupBy("doc", "sent_pos", "skill_id", "phrase")
             .agg(F.count(F.lit(1)).alias("_hit")))
-    scored = hits.join(F.broadcast(sizes), ["skill_id", "phrase"]).select(
+    scored = hits.join(sizes, ["skill_id", "phrase"]).select(
         "doc", "skill_id", (F.col("_hit") / F.col("_size")).alias("score"))
     return scored.groupBy("doc", "skill_id").agg(F.max("score").alias("score"))
 
@@ -225,7 +236,7 @@ def keep_skill(name: Column, description: Column) -> Column:
 
 def filter_noise_skills(matches: DataFrame, docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Matches with their name and type, minus blacklisted and noisy names."""
-    named = matches.join(F.broadcast(skill_names(dictionary)), "skill_id")
+    named = matches.join(skill_names(dictionary), "skill_id")
     with_text = named.join(docs.select("doc", "job_description"), "doc")
     return (with_text.where(keep_skill(F.col("skill_name"), F.col("job_description")))
             .select("doc", "skill_id", "skill_name", "skill_type"))

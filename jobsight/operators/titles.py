@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,11 @@ from jobsight.session import ship_package, spread
 
 # Length of the word prefixes that block candidate pairs.
 BLOCK_PREFIX = 4
-# Taxonomies larger than this are not broadcast to the title-scoring tasks.
-MAX_TAXONOMY_ROWS = 200_000
+# Taxonomy rows that the title-scoring tasks hold at once; a larger one is matched in turns.
+TAXONOMY_ROWS_AT_ONCE = 200_000
+# A title whose blocked match scores less is matched exactly: no match can beat
+# one of at least this score by more than the ten points allowed.
+SETTLED_SCORE = 90.0
 
 
 def token_sort(col: Column) -> Column:
@@ -131,15 +135,15 @@ def _score_batches(index_rows, threshold: float):
     return run
 
 
-def _collect_taxonomy(taxonomy: DataFrame):
-    """Taxonomy rows for the broadcast, after checking their count."""
-    rows = (taxonomy.where(F.col("title").isNotNull())
-            .select("title_pos", "title", token_sort(F.col("title")).alias("sorted"))
-            .limit(MAX_TAXONOMY_ROWS + 1).collect())
-    if len(rows) > MAX_TAXONOMY_ROWS:
-        raise ValueError(f"taxonomy exceeds {MAX_TAXONOMY_ROWS} rows; too large to broadcast")
-    return ([r["title_pos"] for r in rows], [r["title"] for r in rows],
-            [r["sorted"] for r in rows])
+def _taxonomy_parts(taxonomy: DataFrame):
+    """The taxonomy's rows in parts that a task can hold."""
+    known = taxonomy.where(F.col("title").isNotNull())
+    parts = max(1, -(-known.count() // TAXONOMY_ROWS_AT_ONCE))
+    for part in range(parts):
+        rows = (known.where(F.pmod(F.xxhash64("title_pos", "title"), F.lit(parts)) == part)
+                .select("title_pos", "title", token_sort(F.col("title")).alias("sorted")).collect())
+        yield ([r["title_pos"] for r in rows], [r["title"] for r in rows],
+               [r["sorted"] for r in rows])
 
 
 def match_titles(postings: DataFrame, taxonomy: DataFrame, threshold: float = 0.0) -> DataFrame:
@@ -153,14 +157,19 @@ def match_titles(postings: DataFrame, taxonomy: DataFrame, threshold: float = 0.
     ship_package(spark)
     titles = (postings.where(F.col("job_title").isNotNull()).select("job_title").distinct()
               .select("job_title", token_sort(F.col("job_title")).alias("sorted_title")))
-    index_rows = spark.sparkContext.broadcast(_collect_taxonomy(taxonomy))
     distinct_sorted = spread(titles.select("sorted_title").distinct(), "sorted_title")
 
-    def run(batches):
-        return _score_batches(index_rows.value, threshold)(batches)
-
-    scored = distinct_sorted.mapInPandas(
-        run, "sorted_title string, title_pos long, mapped_title string, score double")
+    def score(part) -> DataFrame:
+        rows = spark.sparkContext.broadcast(part)
+        return distinct_sorted.mapInPandas(
+            lambda batches: _score_batches(rows.value, threshold)(batches),
+            "sorted_title string, title_pos long, mapped_title string, score double")
+
+    scored, *more = map(score, _taxonomy_parts(taxonomy))
+    if more:
+        best = F.min(F.struct((-F.col("score")).alias("order"), "title_pos", "mapped_title", "score"))
+        scored = (reduce(DataFrame.unionByName, more, scored).where(F.col("mapped_title").isNotNull())
+                  .groupBy("sorted_title").agg(best.alias("b")).select("sorted_title", "b.mapped_title", "b.score"))
     return (titles.join(scored, "sorted_title")
             .where(F.col("mapped_title").isNotNull())
             .select("job_title", "mapped_title",
@@ -175,8 +184,8 @@ def match_titles_blocked(postings: DataFrame, taxonomy: DataFrame,
     'coordinator' meets 'coordinators'; common words are kept, so no title
     is starved of candidates), which spreads the work by key instead of
     scoring every title against the whole taxonomy.
-    Titles sharing no token with any taxonomy title fall back to the exact
-    matcher, so none is missing.  The reported score is always the true
+    Titles left without a match of at least ``SETTLED_SCORE`` fall back to the
+    exact matcher, so none is missing or far from its best.  The reported score is always the true
     score of the reported title.
     """
     ship_package(postings.sparkSession)
@@ -202,7 +211,7 @@ def match_titles_blocked(postings: DataFrame, taxonomy: DataFrame,
                                 F.col("mapped_title"))).alias("_b"))
             .select("sorted_title", F.col("_b.mapped_title").alias("mapped_title"),
                     (-F.col("_b.neg")).alias("score"))
-            .where(F.col("score") >= threshold))
+            .where(F.col("score") >= max(threshold, SETTLED_SCORE)))
     found = titles.join(best, "sorted_title")
     missing = titles.join(best.select("sorted_title"), "sorted_title", "left_anti")
     exact = match_titles(missing, taxonomy, threshold)

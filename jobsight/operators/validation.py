@@ -10,13 +10,13 @@ from jobsight.sources.schemas import SALARY_COLUMNS
 
 
 def _has_empty_item(skills: str) -> F.Column:
-    """A non-blank skill string with an empty item after splitting and trimming.
+    """A skill string with an empty item after splitting and trimming.
 
-    A string that is empty after trimming means "no skills" and is valid.
+    The empty string means "no skills" and is valid; one of spaces is not.
     """
     c = F.col(skills)
     items = F.transform(F.split(c, ",", -1), lambda s: utrim(s))
-    return (c.isNotNull() & (utrim(c) != F.lit(""))
+    return (c.isNotNull() & (c != F.lit(""))
             & F.exists(items, lambda s: s == F.lit("")))
 
 
@@ -40,7 +40,7 @@ def validate_raw_postings(raw: DataFrame) -> DataFrame:
 
 def _sql_empty_item(col: str) -> str:
     trimmed = f"trim(x, '{SPACE_SEPARATORS}')"
-    return (f"({col} is not null and trim({col}, '{SPACE_SEPARATORS}') <> '' and "
+    return (f"({col} is not null and {col} <> '' and "
             f"list_bool_or(list_transform(string_split({col}, ','), lambda x: {trimmed} = '')))")
 
 

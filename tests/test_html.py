@@ -79,3 +79,23 @@ def test_html_text_lines():
     assert html_text_lines("<ul><li> a &amp; b </li><li></li><li>c</li></ul>") == "a & b\nc"
     assert html_text_lines(None) == ""
     assert html_text_lines("") == ""
+
+
+def test_half_an_emoji_does_not_stop_the_page():
+    page = ('<script type="application/ld+json">{"@type": "JobPosting", "description": "a \\ud83d b"}</script>'
+            '<h1>T</h1>')
+    scan = scan_detail_page(page)
+    assert scan["jsonld_description"] == "a \N{REPLACEMENT CHARACTER} b"
+    assert scan["title_h1"] == "T"
+
+
+def test_text_with_a_less_than_sign_is_one_node():
+    scan = scan_detail_page("<h1>Pay < 5000</h1><main><p>experience < 5 years</p><!-- x -->more</main>")
+    assert scan["title_h1"] == "Pay < 5000"
+    assert scan["tier4_text"] == "experience < 5 years\nmore"
+    assert html_text_lines("<p>a < b & c</p>") == "a < b & c"
+
+
+def test_template_text_tells_about_the_job_but_is_not_shown():
+    scan = scan_detail_page("<h1>T<template>remote, part time</template></h1><script>var x = 'hybrid'</script>")
+    assert (scan["flexibility"], scan["employment_type"], scan["title_h1"]) == ("Remote", "Part Time", "T")
