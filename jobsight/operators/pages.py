@@ -20,7 +20,7 @@ from jobsight.functions.html import (
     DETAIL_SCAN_FIELDS, DETAIL_SCAN_SCHEMA, LISTING_SCAN_SCHEMA, html_text_lines, scan_detail_page,
     scan_listing_page,
 )
-from jobsight.session import ship_package, spread_narrow
+from jobsight.session import save_table, ship_package, spread_narrow
 from jobsight.functions.text import (
     HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text,
 )
@@ -99,6 +99,13 @@ def scanned_details(pages: DataFrame) -> DataFrame:
     return latest_fetch_ids(pages).join(scans, "page_id")
 
 
+def scanned_details_of(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`scanned_details` for the URLs in ``links`` (job_link) alone; other pages are not parsed."""
+    wanted = save_table(latest_fetch_ids(pages).join(links, F.col("url") == F.col("job_link"), "left_semi"))
+    html = pages.select("page_id", "html").join(wanted.select("page_id"), "page_id", "left_semi")
+    return wanted.join(_scan(html), "page_id")
+
+
 def _listing_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         scans = [scan_listing_page(h) for h in batch["html"]]
@@ -291,7 +298,14 @@ def scrape_postings(listing: DataFrame, detail: DataFrame, n: int | None = None,
     scanned = scanned_details(detail)
     chosen = first_n_postings(dedupe_links(listing_links(listing, site_url)),
                               read_detail_pages(detail), n)
-    fields = scanned.select(
+    return (chosen.join(posting_fields(scanned, site_url), "job_link")
+            .select("crawl_id", "rank", "company", "company_url", "location", "job_link",
+                    "job_title", "job_description", "employment_type", "job_flexibility"))
+
+
+def posting_fields(scanned: DataFrame, site_url: str = SITE_URL) -> DataFrame:
+    """The eight posting columns of each scanned page."""
+    return scanned.select(
         F.col("url").alias("job_link"),
         normalize_text(F.col("company_text")).alias("company"),
         absolute_url(F.col("company_href"), site_url).alias("company_url"),
@@ -302,6 +316,3 @@ def scrape_postings(listing: DataFrame, detail: DataFrame, n: int | None = None,
         "employment_type",
         F.col("flexibility").alias("job_flexibility"),
     )
-    return (chosen.join(fields, "job_link")
-            .select("crawl_id", "rank", "company", "company_url", "location", "job_link",
-                    "job_title", "job_description", "employment_type", "job_flexibility"))

@@ -8,6 +8,7 @@ staged frame, so a caller can persist it and build the six outputs from it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -267,6 +268,34 @@ def build_star(staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def posting_keys(staged: DataFrame) -> DataFrame:
+    """The fact table's distinct (posting_id, company_id, location_id), without choosing its rows.
+
+    Every group of staged rows leaves one fact, so these keys are the same.
+    """
+    return staged.select(
+        _posting_id_of(staged).alias("posting_id"), md5_hex(F.col("company_name")).alias("company_id"),
+        location_id(F.col("city"), F.col("governorate"), F.col("country")).alias("location_id")).distinct()
+
+
+def name_star(spark, root: str) -> DataFrame:
+    """Let SQL read the published models under their names; returns each one's rows.
+
+    The star tables are tables over their newest version, staging is a view.
+    """
+    from jobsight.sources.store import complete_versions, name_table
+
+    for name in ["stg_job_postings", *STAR_TABLES]:
+        path = f"{root}/{name}/{complete_versions(spark, f'{root}/{name}')[-1]}"
+        if name in STAR_TABLES:
+            name_table(spark, name, path)
+        else:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    counts = [spark.table(name).agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("rows"))
+              for name in ["stg_job_postings", *STAR_TABLES]]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def publish_star(staged: DataFrame, root: str) -> DataFrame:
     """Write staging once, then the six star tables from that copy.
 

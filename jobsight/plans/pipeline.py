@@ -1,8 +1,7 @@
-"""The daily run: pages to scraped records, pricing, enrichment, upsert, star, tests.
+"""The daily run: a day's pages to priced postings, the raw table and the star schema.
 
-Each stage is a DataFrame transformation; the stages that feed several
-consumers (the enriched batch, the raw snapshot and the staged rows) are
-written once to the run's output folder, which also cuts their lineage.
+The day's postings are written once, and every later stage reads that copy.
+A day already in the raw table is not scraped or stored again.
 """
 
 from __future__ import annotations
@@ -12,32 +11,54 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.operators import language, pages, quality, salaries, skills, star, titles, upsert
+from jobsight.operators import language, pages, salaries, skills, star, titles, upsert
 from jobsight.sources import store
+from jobsight.sources.schemas import RAW_SCHEMA
 from jobsight.sources.tables import read_table
 
 
+def crawl_day(crawl_id: str = "crawl_id") -> F.Column:
+    """The day of a crawl as yyyymmdd; its id has two more digits for the run."""
+    return F.floor(F.col(crawl_id) / 100)
+
+
+def scrape_day(listing: DataFrame, detail: DataFrame, day: int) -> DataFrame:
+    """One record per link that any crawl of ``day`` (yyyymmdd) lists and that was fetched."""
+    crawled = listing.where(crawl_day() == day)
+    links = pages.listing_links(crawled).where("job_link IS NOT NULL").select("job_link").distinct()
+    return pages.posting_fields(pages.scanned_details_of(detail, links))
+
+
 def run_day(spark: SparkSession, tables_dir: str, out_root: str, run_date: dt.date,
-            postings_per_crawl: int | None = None) -> DataFrame:
-    """Run one day end to end and return the star schema's data-test report."""
+            day: dt.date | None = None) -> DataFrame:
+    """Run one crawl day (default: the latest) end to end; returns its priced postings.
+
+    English postings go to the raw table with their skill lists, replacing
+    rows of the same link, and the star schema is published from it, stamped
+    with ``run_date``.  Running a day again changes nothing.
+    """
     def t(name: str) -> DataFrame:
         return read_table(spark, tables_dir, name)
 
-    scraped = pages.scrape_postings(t("listing_pages"), t("detail_pages"), postings_per_crawl)
-    taxonomy = salaries.occupation_taxonomy(t("occupation_titles"))
-    matches = titles.match_titles(scraped, taxonomy)
+    number = int(day.strftime("%Y%m%d")) if day else t("listing_pages").agg(F.max(crawl_day())).first()[0] or 0
+    stored = store.SnapshotStore(spark, f"{out_root}/raw_postings", RAW_SCHEMA)
+    if number in stored.applied_batches():
+        return store.read_published(spark, out_root, f"priced_{number}")
+    scraped = scrape_day(t("listing_pages"), t("detail_pages"), number)
+    scraped = store.publish(scraped, out_root, f"scraped_{number}")
+    matches = titles.match_titles(scraped, salaries.occupation_taxonomy(t("occupation_titles")))
     stats = salaries.histogram_stats(salaries.salary_histograms(t("salary_payloads")))
     local = salaries.localize_salaries(stats, salaries.latest_ppp(
         salaries.ppp_series(t("ppp_payloads"))))
-    priced = salaries.attach_salaries(scraped, matches, local)
-    profiles = language.load_profiles(t("language_profiles"))
-    enriched = skills.enrich(priced, t("skill_phrases"), t("word_lexicon"), profiles)
-    batch_id = int(run_date.strftime("%Y%m%d") + "01")
-    batch = store.publish(enriched.withColumn("batch_id", F.lit(batch_id)),
-                          out_root, "enriched_batch")
-    raw = upsert.upsert_batch(spark, f"{out_root}/raw_postings", batch, batch_id,
+    priced = store.publish(salaries.attach_salaries(scraped, matches, local), out_root, f"priced_{number}")
+    enriched = skills.enrich(priced, t("skill_phrases"), t("word_lexicon"),
+                             language.load_profiles(t("language_profiles")))
+    raw = upsert.upsert_batch(spark, stored.root, enriched.withColumn("batch_id", F.lit(number)), number,
                               initial=t("raw_postings"))
-    models_root = f"{out_root}/star"
-    star.publish_star(star.stage_postings(raw, run_date), models_root)
-    models = {name: store.read_published(spark, models_root, name) for name in star.STAR_TABLES}
-    return quality.run_data_tests(models)
+    star.publish_star(star.stage_postings(raw, run_date), f"{out_root}/star")
+    return priced
+
+
+def published_star(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """The star tables that the latest run published."""
+    return {name: store.read_published(spark, f"{out_root}/star", name) for name in star.STAR_TABLES}

@@ -18,6 +18,7 @@ from jobsight.operators import (
     activity, forecast, history, language, market, pages, quality, salaries, similarity, skills, star, titles,
     upsert, validation,
 )
+from jobsight.plans import pipeline
 from jobsight.session import shared_dir
 from jobsight.sources import store
 from jobsight.sources.tables import read_table, table_path
@@ -199,12 +200,10 @@ def fact_job_posting_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The six star tables over one staging pass, kept in memory.
-
-    The data tests read every model several times; staging is computed once
-    and cached (recomputed from its lineage if an executor is lost).
-    """
-    return star.build_star(_staged(spark, tables_dir).persist())
+    """The six star tables, published from one staging pass and read back."""
+    root = _out(spark, tables_dir, "star")
+    star.publish_star(_staged(spark, tables_dir), root)
+    return {name: store.read_published(spark, root, name) for name in star.STAR_TABLES}
 
 
 def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,6 +212,13 @@ def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.publish_star(_staged(spark, tables_dir), root)
 
 
+def star_tables_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star schema and make every model readable by its name in SQL."""
+    root = _out(spark, tables_dir, "star")
+    star.publish_star(_staged(spark, tables_dir), root)
+    return star.name_star(spark, root)
+
+
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_unique(star_models(spark, tables_dir))
 
@@ -222,7 +228,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_accepted_values(star_models(spark, tables_dir)["dim_skills"])
+    return quality.check_accepted_values(star.dim_skills(_staged(spark, tables_dir)))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,16 +240,16 @@ def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skill_demand_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models = star_models(spark, tables_dir)
-    return star.skill_demand_by_country(models["fact_job_postings"], models["dim_location"],
-                                        models["fact_job_posting_skill"], models["dim_skills"])
+    staged = _staged(spark, tables_dir)
+    return star.skill_demand_by_country(star.posting_keys(staged), star.dim_location(staged),
+                                        star.fact_job_posting_skill(staged), star.dim_skills(staged))
 
 
 def skill_demand_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which skills each employer asks for."""
-    models = star.build_star(_staged(spark, tables_dir))
-    return star.skill_demand_by_company(models["fact_job_postings"], models["dim_company"],
-                                        models["fact_job_posting_skill"], models["dim_skills"])
+    staged = _staged(spark, tables_dir)
+    return star.skill_demand_by_company(star.posting_keys(staged), star.dim_company(staged),
+                                        star.fact_job_posting_skill(staged), star.dim_skills(staged))
 
 
 def salary_by_flexibility(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,11 +493,12 @@ def upsert_raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _t(spark, tables_dir, "raw_postings")
     if latest is None:
         return raw
-    return upsert.upsert_batch(spark, _out(spark, tables_dir, "raw_store"), loads, latest, raw)
+    return upsert.upsert_batch(spark, _out(
+        spark, tables_dir, "raw_store", _versions(spark, tables_dir, "raw_postings", "posting_loads")), loads, latest, raw)
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _out(spark, tables_dir, "ingest")
+    root = _out(spark, tables_dir, "ingest", _versions(spark, tables_dir, "raw_postings"))
     return ingest.incremental_ingest(
         spark, _t(spark, tables_dir, "raw_postings"), table_path(tables_dir, "posting_loads"),
         f"{root}/raw", f"{root}/checkpoint")
@@ -516,8 +523,21 @@ def stream_crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       f"{root}/table", f"{root}/checkpoint")
 
 
+def run_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest crawl day from its pages to priced postings, stored and published."""
+    return pipeline.run_day(spark, tables_dir, _day_root(spark, tables_dir), RUN_DATE)
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One day end to end; returns the data-test report of the published star."""
-    from jobsight.plans.pipeline import run_day
-    return run_day(spark, tables_dir, _out(spark, tables_dir, "daily"), RUN_DATE)
+    """The latest crawl day end to end; returns the data-test report of the published star."""
+    run_day(spark, tables_dir)
+    return quality.run_data_tests(pipeline.published_star(spark, _day_root(spark, tables_dir)))
+
+
+def _day_root(spark: SparkSession, tables_dir: str) -> str:
+    return _out(spark, tables_dir, "daily", _versions(spark, tables_dir, "raw_postings", "listing_pages", "detail_pages"))
+
 
+def _versions(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Changes with the tables' files, so that stored results are never taken for those of new data."""
+    return store.fingerprint(" ".join(store.content_version(spark, table_path(tables_dir, n)) for n in names))

@@ -104,6 +104,27 @@ def read_published(spark: SparkSession, root: str, name: str,
     return reader.parquet(f"{root}/{name}/{versions[-1]}")
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """Short name for the files now stored under ``path``, by name, size and time."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return "none"
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()} {status.getLen()} {status.getModificationTime()}")
+    return fingerprint("\n".join(sorted(found)))
+
+
+def name_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let SQL read the Parquet files in ``path`` as table ``name``; an existing one is pointed there."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+
+
 class SnapshotStore:
     """The raw postings table kept as a sequence of complete snapshots.
 
@@ -140,9 +161,17 @@ class SnapshotStore:
             return []
         return json.loads(read_text(self.spark, f"{path}/_batches.json"))
 
-    def write(self, df: DataFrame, batches: list[int]) -> str:
+    def progress(self) -> dict:
+        """The note that the writer of the latest snapshot left for its own restart."""
+        path = self.latest_path()
+        note = f"{path}/_progress.json"
+        return json.loads(read_text(self.spark, note)) if path and path_exists(self.spark, note) else {}
+
+    def write(self, df: DataFrame, batches: list[int], progress: dict | None = None) -> str:
         """Write a complete new snapshot that has folded in ``batches``."""
         path = f"{self.root}/{new_version()}"
         df.select(*[f.name for f in self.schema.fields]).write.parquet(path)
+        if progress is not None:
+            write_text(self.spark, f"{path}/_progress.json", json.dumps(progress))
         write_text(self.spark, f"{path}/_batches.json", json.dumps(sorted(set(batches))))
         return path

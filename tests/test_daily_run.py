@@ -1,25 +1,59 @@
-"""The end-to-end day: pages to published star schema and its data tests."""
+"""One crawl day: only its pages, one row a link, stored once and published."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
-from jobsight.plans.pipeline import run_day
-from jobsight.sources.store import SnapshotStore
+from pyspark.sql import functions as F
+
+from jobsight.operators import quality, star
+from jobsight.plans import pipeline, reports
 from jobsight.sources.schemas import RAW_SCHEMA
+from jobsight.sources.store import SnapshotStore
 
+RUN_DATE = dt.date(2027, 1, 1)
 
-def test_daily_run_publishes_and_is_idempotent(spark, small_dir, scratch_dir):
+
+def test_day_is_stored_once_and_tests_pass(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "day")
-    day = dt.date(2026, 12, 31)
-    report = {(r["model"], r["column_name"], r["test"]): r["failures"]
-              for r in run_day(spark, small_dir, out, day).collect()}
+    first = pipeline.run_day(spark, small_dir, out, RUN_DATE)
+    report = quality.run_data_tests(pipeline.published_star(spark, out)).collect()
     assert len(report) == 21
-    assert all(v == 0 for k, v in report.items() if k[2] in ("relationships", "accepted_values"))
+    assert all(r.failures == 0 for r in report if r.test in ("relationships", "accepted_values"))
+    assert first.count() == first.select("job_link").distinct().count() > 0
     store = SnapshotStore(spark, os.path.join(out, "raw_postings"), RAW_SCHEMA)
-    first = store.read().count()
-    assert store.applied_batches() == [2026123101]
-    run_day(spark, small_dir, out, day)
-    assert store.applied_batches() == [2026123101]
-    assert store.read().count() == first
+    days, versions = store.applied_batches(), store.versions()
+    again = pipeline.run_day(spark, small_dir, out, RUN_DATE)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, first.collect()))
+    assert (store.applied_batches(), store.versions()) == (days, versions)
+
+
+def test_two_crawls_sharing_a_link(spark):
+    # Three listing pages over two days and two posting pages, made up for this test.
+    card = '<li><a href="/jobs/view/{}">x</a></li>'
+    listing = spark.createDataFrame(
+        [(1, 2026010101, 0, 200, None, card.format(1) + card.format(2)), (2, 2026010102, 0, 200, None, card.format(1)),
+         (3, 2026010201, 0, 200, None, card.format(2))],
+        "page_id long, crawl_id long, page_no int, status int, fetched_at timestamp, html string")
+    detail = spark.createDataFrame(
+        [(n, f"https://jobs.example.com/jobs/view/{n}", 200, dt.datetime(2026, 1, 1), f"<h1>T{n}</h1>") for n in (1, 2)],
+        "page_id long, url string, status int, fetched_at timestamp, html string")
+    assert sorted(r.job_title for r in pipeline.scrape_day(listing, detail, 20260101).collect()) == ["T1", "T2"]
+    assert [r.job_title for r in pipeline.scrape_day(listing, detail, 20260102).collect()] == ["T2"]
+
+
+def test_star_tables_are_readable_by_name(spark, small_dir):
+    staged = reports._staged(spark, small_dir)
+    want = {name: df.count() for name, df in star.build_star(staged).items()} | {"stg_job_postings": staged.count()}
+    for _ in range(2):
+        assert {r.model: r.rows for r in reports.star_tables_by_name(spark, small_dir).collect()} == want
+    assert spark.sql("SELECT count(*) AS n FROM fact_job_postings").first().n == want["fact_job_postings"]
+
+
+def test_keys_of_facts_need_no_facts(spark, odd_dir):
+    staged = reports._staged(spark, odd_dir)
+    keys = star.fact_job_postings(staged).select("posting_id", "company_id", "location_id").distinct()
+    assert keys.exceptAll(star.posting_keys(staged)).count() == star.posting_keys(staged).exceptAll(keys).count() == 0
+    plan = reports.skill_demand_by_country(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and staged.where(F.lit(False)).count() == 0

@@ -47,7 +47,7 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
 
 
 def test_fact_top_one_is_limited_before_the_shuffle(spark, small_dir):
-    plan = plan_of(reports.star_models(spark, small_dir)["fact_job_postings"])
+    plan = plan_of(reports.star.fact_job_postings(reports._staged(spark, small_dir)))
     assert "WindowGroupLimit" in plan
 
 

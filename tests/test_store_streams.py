@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from jobsight.operators.upsert import upsert, upsert_batch
 from jobsight.sources.schemas import RAW_COLUMNS
+from jobsight.sources.store import SnapshotStore
 from jobsight.sources.tables import read_table
 from jobsight.streaming import ingest
 from oracle import rows_of
@@ -87,6 +89,33 @@ def test_incremental_ingest_equals_ordered_batches_after_restart(spark, odd_dir,
     final = ingest.incremental_ingest(spark, raw, landing + "/*", store, ckpt,
                                       files_per_trigger=1)
     assert rows(final) == rows_of(ordered_upserts_expected(raw, loads), RAW_COLUMNS)
+    stored = SnapshotStore(spark, store, ingest.INGEST_SCHEMA)
+    assert stored.applied_batches() == ids
+    assert len(stored.versions()) >= len(ids)
+
+
+def test_ingest_stopped_within_a_micro_batch(spark, odd_dir, scratch_dir, monkeypatch):
+    raw = read_table(spark, odd_dir, "raw_postings")
+    loads = read_table(spark, odd_dir, "posting_loads")
+    ids = sorted(r[0] for r in loads.select("batch_id").distinct().collect())[:4]
+    loads = loads.where(F.col("batch_id").isin(ids))
+    landing = os.path.join(scratch_dir, "landing")
+    loads.repartition(1).write.parquet(landing)
+    places = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
+    fold, calls = ingest.fold_batch, []
+
+    def stop_at_third(*args):
+        calls.append(args[2])
+        if len(calls) == 3:
+            raise RuntimeError("stopped for the test")
+        return fold(*args)
+
+    monkeypatch.setattr(ingest, "fold_batch", stop_at_third)
+    with pytest.raises(Exception, match="stopped for the test"):
+        ingest.incremental_ingest(spark, raw, landing, *places)
+    final = ingest.incremental_ingest(spark, raw, landing, *places)
+    assert calls == [*ids[:3], *ids[2:]]
+    assert rows(final) == rows_of(ordered_upserts_expected(raw, loads), RAW_COLUMNS)
 
 
 def test_stream_new_postings_matches_batch_after_restart(spark, odd_dir, scratch_dir):
