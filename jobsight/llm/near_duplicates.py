@@ -60,8 +60,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     heads = known.where("same IS NOT NULL").groupBy("same").agg(
         F.min("key").alias("head"), F.first("bands").alias("bands"))
     heads = save_table(heads)
-    groups = connected_components(_band_links(heads))
-    links = _verified_links(rows, groups, hashes, shingle_words, percent)
+    links = _verified_links(rows, save_table(_band_groups(heads)), hashes, shingle_words, percent)
     linked = connected_components(links).toDF("head", "component")
     return (known.drop("bands").join(heads.drop("bands"), "same", "left")
             .join(linked, "head", "left")
@@ -69,43 +68,51 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
                     F.coalesce("component", "head", "key").alias("component_id")))
 
 
-def _band_links(heads: DataFrame) -> DataFrame:
-    """A link from each document to the least one that shares a band with it."""
-    banded = heads.select("head", F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band").agg(F.min("head").alias("least"), F.max("head").alias("most"))
+def _band_groups(heads: DataFrame) -> DataFrame:
+    """(group, node): documents that share a band have a group in common, named by its least key.
+
+    The least document of a band stands for it, and is itself replaced by the
+    least one that it shares a band with, so that a set of copies meets in few
+    groups instead of once for every band.
+    """
+    banded = heads.select(F.col("head").alias("node"), F.explode("bands").alias("band"))
+    shared = (banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
               .where("least < most").drop("most"))
-    return banded.join(shared, "band").where("head != least").select("head", "least").distinct()
+    links = save_table(banded.join(shared, "band").select("node", "least").distinct())
+    nearer = links.groupBy(F.col("node").alias("least")).agg(F.min("least").alias("group"))
+    return links.join(nearer, "least").select("group", "node").distinct()
 
 
 def _verified_links(rows: DataFrame, groups: DataFrame, hashes: MinHash,
                     shingle_words: int, percent: int) -> DataFrame:
     """Links of truly alike documents that connect each group as all its links would."""
     def shingles(found: Rows) -> Rows:
-        for group, row_key, value in found:
-            yield group, row_key, shingle_set(value, shingle_words).tobytes()
+        for row_key, value in found:
+            yield row_key, shingle_set(value, shingle_words).tobytes()
 
     kind = groups.schema["node"].dataType.simpleString()
-    members = save_table(map_rows(
-        groups.join(rows, groups.node == rows.key).select("component", "key", "text"),
-        f"component {kind}, key {kind}, shingles binary", shingles, rows_per_batch=200))
-    blocks = F.ceil(F.col("count") / BLOCK_DOCS)
-    own = F.pmod(F.xxhash64("key"), "blocks")
-    dealt = (members.join(members.groupBy("component").count(), "component")
-             .withColumn("blocks", blocks).withColumn("own", own)
+    # The texts move at every size, so that the work grows evenly with the corpus.
+    wanted = groups.select(F.col("node").alias("key")).distinct().hint("merge")
+    members = save_table(map_rows(rows.join(wanted, "key").select("key", "text"),
+                                  f"key {kind}, shingles binary", shingles, rows_per_batch=200))
+    dealt = (groups.join(groups.groupBy("group").count(), "group").withColumnRenamed("node", "key")
+             .withColumn("blocks", F.ceil(F.col("count") / BLOCK_DOCS))
+             .withColumn("own", F.pmod(F.xxhash64("key"), "blocks"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("component", F.least("own", "other").alias("a"),
-                     F.greatest("own", "other").alias("b"), "own", "key", "shingles"))
+             .select("group", F.least("own", "other").alias("a"),
+                     F.greatest("own", "other").alias("b"), "own", "key")
+             .join(members, "key"))
     ship_package(rows.sparkSession)
 
     def verify(table: pa.Table) -> pa.Table:
         first, second = table["a"][0].as_py(), table["b"][0].as_py()
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
         side = table["own"].to_numpy() == first if first != second else None
-        found = np.array(list(alike(sets, side, hashes, percent)), np.int64).reshape(-1, 2)
         keys = table["key"].combine_chunks()
+        found = np.array(list(alike(sets, side, hashes, percent)), np.int64).reshape(-1, 2)
         return pa.table({"x": keys.take(pa.array(found[:, 0])), "y": keys.take(pa.array(found[:, 1]))})
 
-    return dealt.groupBy("component", "a", "b").applyInArrow(verify, f"x {kind}, y {kind}")
+    return dealt.groupBy("group", "a", "b").applyInArrow(verify, f"x {kind}, y {kind}")
 
 
 def alike(sets: list[np.ndarray], side: np.ndarray | None, hashes: MinHash,
