@@ -213,6 +213,29 @@ def match_skills_partial(flagged: DataFrame, dictionary: DataFrame) -> DataFrame
     return scored.groupBy("doc", "skill_id").agg(F.max("score").alias("score"))
 
 
+def union_skill_matches(flagged: DataFrame, docs: DataFrame, dictionary: DataFrame,
+                        cutoff: float = 0.5) -> DataFrame:
+    """(doc, skill_id, full, score) of every skill that matches fully or in part, noise removed.
+
+    A partial match is a gated sentence that holds more than ``cutoff`` of the
+    distinct tokens of one of the skill's phrases, in any order; its score is
+    the greatest such share.  A full match scores 1.
+    """
+    tokens = phrases(dictionary).select("skill_id", "phrase", F.size(F.array_distinct("ptokens")).alias("_size"),
+                                        F.explode(F.array_distinct("ptokens")).alias("tok"))
+    gated = (flagged.where(F.col("trigger") | F.col("task"))
+             .select("doc", "sent_pos", F.explode(F.array_distinct("tokens")).alias("tok")))
+    partial = (gated.join(tokens, "tok").groupBy("doc", "sent_pos", "skill_id", "phrase", "_size")
+               .agg((F.count(F.lit(1)) / F.col("_size")).alias("score")).where(F.col("score") > cutoff)
+               .select("doc", "skill_id", F.lit(False).alias("full"), "score"))
+    whole = match_skills_full(flagged, dictionary).select(
+        "doc", "skill_id", F.lit(True).alias("full"), F.lit(1.0).alias("score"))
+    both = (partial.unionByName(whole).groupBy("doc", "skill_id")
+            .agg(F.max("full").alias("full"), F.max("score").alias("score")))
+    kept = filter_noise_skills(both.select("doc", "skill_id"), docs, dictionary)
+    return kept.select("doc", "skill_id").join(both, ["doc", "skill_id"])
+
+
 def skill_names(dictionary: DataFrame) -> DataFrame:
     """Per skill id, its least name (code point order) and that row's type."""
     return (dictionary.groupBy("skill_id")
@@ -268,15 +291,24 @@ def english_documents(postings: DataFrame, profiles) -> DataFrame:
     return docs.join(english, "doc", "left_semi").persist()
 
 
-def extract_skill_lists(docs: DataFrame, dictionary: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """(doc, hard_skills, soft_skills) for every document of ``docs``."""
+def extract_skill_lists(docs: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
+                        partial_cutoff: float | None = None) -> DataFrame:
+    """(doc, hard_skills, soft_skills) for every document of ``docs``.
+
+    With a ``partial_cutoff`` the lists also hold skills that match in part
+    (see :func:`union_skill_matches`).
+    """
     flagged = gate_flags(split_sentences(docs), lexicon)
-    kept = filter_noise_skills(match_skills_full(flagged, dictionary), docs, dictionary)
+    if partial_cutoff is None:
+        matches = match_skills_full(flagged, dictionary)
+    else:
+        matches = union_skill_matches(flagged, docs, dictionary, partial_cutoff).select("doc", "skill_id")
+    kept = filter_noise_skills(matches, docs, dictionary)
     return skill_lists(docs, kept)
 
 
 def enrich(postings: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
-           profiles) -> DataFrame:
+           profiles, partial_cutoff: float | None = None) -> DataFrame:
     """English postings in the 17-column raw layout with their skill lists.
 
     Language detection, sentence splitting and matching run once per
@@ -284,7 +316,7 @@ def enrich(postings: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
     that description.  Salary columns are kept when the input has them,
     else NULL.
     """
-    lists = extract_skill_lists(english_documents(postings, profiles), dictionary, lexicon)
+    lists = extract_skill_lists(english_documents(postings, profiles), dictionary, lexicon, partial_cutoff)
     keyed = postings.withColumn("doc", md5_hex(F.col("job_description")))
     joined = keyed.join(lists, "doc")
     present = set(postings.columns)

@@ -464,6 +464,11 @@ def match_skills_partial(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        _t(spark, tables_dir, "skill_phrases"))
 
 
+def union_skill_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills matched fully or in part in each description, noise removed."""
+    return skills.union_skill_matches(_flagged(spark, tables_dir), _docs(spark, tables_dir), _t(spark, tables_dir, "skill_phrases"))
+
+
 def filter_noise_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.filter_noise_skills(match_skills_full(spark, tables_dir),
                                       _docs(spark, tables_dir),

@@ -13,7 +13,7 @@ import pandas as pd
 import pytest
 
 from jobsight.functions.html import scan_detail_page, scan_listing_page
-from jobsight.operators import market
+from jobsight.operators import market, skills
 from jobsight.plans import reports
 
 SPACES = " \u00a0" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u3000"
@@ -359,6 +359,25 @@ def test_partial_matches(spark, odd_dir):
         assert got[key] == pytest.approx(score)
 
 
+def test_union_of_full_and_partial_matches(spark, odd_dir):
+    phrases = {(r.skill_id, r.phrase) for r in table(odd_dir, "skill_phrases").itertuples()}
+    want = {}
+    for doc, tokens in gated_sentences(odd_dir):
+        for skill_id, phrase in phrases:
+            words = set(phrase.split(" "))
+            share = len(words & set(tokens)) / len(words)
+            if share > 0.5:
+                want[doc, skill_id] = max(want.get((doc, skill_id), 0), share)
+    found = reports.union_skill_matches(spark, odd_dir).collect()
+    full = {(r.doc, r.skill_id) for r in found if r.full}
+    assert full == {(r.doc, r.skill_id) for r in reports.filter_noise_skills(spark, odd_dir).collect()}
+    assert all(r.score == pytest.approx(1 if r.full else want[r.doc, r.skill_id]) for r in found)
+    names = {r.skill_id: r.skill_name for r in table(odd_dir, "skill_phrases").itertuples()}
+    plain = {key for key in want if len(names[key[1]].strip()) > 12}  # long names that no noise rule drops
+    assert plain <= {(r.doc, r.skill_id) for r in found} | {
+        k for k in plain if names[k[1]].strip().lower() in skills.SKILL_BLACKLIST}
+
+
 def test_enrich_is_english_rows_with_their_lists(spark, odd_dir):
     from pyspark.sql import functions as F
     english = reports.english_postings(spark, odd_dir)
