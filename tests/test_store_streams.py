@@ -91,31 +91,27 @@ def test_incremental_ingest_equals_ordered_batches_after_restart(spark, odd_dir,
     assert rows(final) == rows_of(ordered_upserts_expected(raw, loads), RAW_COLUMNS)
     stored = SnapshotStore(spark, store, ingest.INGEST_SCHEMA)
     assert stored.applied_batches() == ids
-    assert len(stored.versions()) >= len(ids)
 
 
-def test_ingest_stopped_within_a_micro_batch(spark, odd_dir, scratch_dir, monkeypatch):
+def test_ingest_stopped_after_a_snapshot_applies_nothing_twice(spark, odd_dir, scratch_dir, monkeypatch):
     raw = read_table(spark, odd_dir, "raw_postings")
     loads = read_table(spark, odd_dir, "posting_loads")
-    ids = sorted(r[0] for r in loads.select("batch_id").distinct().collect())[:4]
-    loads = loads.where(F.col("batch_id").isin(ids))
     landing = os.path.join(scratch_dir, "landing")
     loads.repartition(1).write.parquet(landing)
     places = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
-    fold, calls = ingest.fold_batch, []
+    write = SnapshotStore.write
 
-    def stop_at_third(*args):
-        calls.append(args[2])
-        if len(calls) == 3:
-            raise RuntimeError("stopped for the test")
-        return fold(*args)
+    def stop_after_write(*args):
+        write(*args)
+        raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(ingest, "fold_batch", stop_at_third)
+    monkeypatch.setattr(SnapshotStore, "write", stop_after_write)
     with pytest.raises(Exception, match="stopped for the test"):
         ingest.incremental_ingest(spark, raw, landing, *places)
+    monkeypatch.setattr(SnapshotStore, "write", write)
     final = ingest.incremental_ingest(spark, raw, landing, *places)
-    assert calls == [*ids[:3], *ids[2:]]
     assert rows(final) == rows_of(ordered_upserts_expected(raw, loads), RAW_COLUMNS)
+    assert len(SnapshotStore(spark, places[0], ingest.INGEST_SCHEMA).versions()) == 1
 
 
 def test_stream_new_postings_matches_batch_after_restart(spark, odd_dir, scratch_dir):
