@@ -39,7 +39,7 @@ def fingerprint(df: DataFrame, text: str, into: str) -> DataFrame:
     reach = 1
     while reach < WINDOW:
         near, far = F.col(step), min(reach, WINDOW - reach)
-        df = df.withColumn(step, F.transform(near, lambda m, i: F.least(m, F.get(near, i + far))))  # noqa: B023
+        df = df.withColumn(step, F.transform(near, lambda m, i: F.least(m, F.get(near, i + far))))
         reach += far
     whole = F.slice(F.col(step), 1, F.greatest(F.size(step) - (WINDOW - 1), F.lit(1)))
     return df.withColumn(into, F.array_distinct(whole)).drop(step)

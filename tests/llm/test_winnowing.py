@@ -33,7 +33,10 @@ def test_rightmost_least_hash_of_every_window(spark):
 
 def test_shared_passage_leaves_a_common_hash(spark):
     rng = random.Random(7)
-    word = lambda: f"w{rng.randrange(10_000)}"
+
+    def word():
+        return f"w{rng.randrange(10_000)}"
+
     passage = [word() for _ in range(GRAM_WORDS + WINDOW - 1)]
     pairs = [(" ".join([word() for _ in range(rng.randrange(30))] + passage + [word() for _ in range(rng.randrange(30))]),
               "  ".join([word() for _ in range(rng.randrange(30))] + [w.upper() for w in passage])) for _ in range(50)]
