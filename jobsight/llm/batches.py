@@ -5,13 +5,38 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.session import ship_package
 
 Rows = Iterator[tuple]
 
 
+# Texts are long: a thousand at a time fill a batch well, and more only take memory.
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+_clearing: list[Callable[[], None]] = []
+_owner = [""]
+
+
+def keep_between_tasks(clear: Callable[[], None]) -> None:
+    """Say how to clear what a module keeps in a worker process from one task to the next."""
+    _clearing.append(clear)
+
+
+def take_over(owner: str) -> None:
+    """Called as a task begins: what another operator kept in this worker goes."""
+    if _owner[0] != owner:
+        for clear in _clearing:
+            clear()
+        _owner[0] = owner
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if not spark.sparkContext.getConf().contains(_BATCH_ROWS[0]):  # the cluster's own setting wins
+        spark.conf.set(*_BATCH_ROWS)
+
+
 def map_rows(df: DataFrame, schema: str, function: Callable[[Rows], Rows],
              rows_per_batch: int = 2000) -> DataFrame:
     """Apply ``function`` (an iterator of tuples to an iterator of tuples) per partition.
@@ -20,13 +45,15 @@ def map_rows(df: DataFrame, schema: str, function: Callable[[Rows], Rows],
     at a time; output tuples are gathered into batches of ``rows_per_batch``.
     Binary columns arrive as ``bytes``.
     """
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     fields = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        take_over(function.__module__)
+
         def rows() -> Rows:
             for batch in batches:
                 yield from zip(*[_values(column) for column in batch.columns], strict=True)
@@ -39,16 +66,19 @@ def map_rows(df: DataFrame, schema: str, function: Callable[[Rows], Rows],
                 held = []
         if held:
             yield _batch(held, arrow)
+        # The worker lives on: what this task no longer needs goes to the next one.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 
 
 def map_column(df: DataFrame, column: str, function: Callable) -> DataFrame:
     """``df`` with ``function`` applied to each value of one column; the rest is passed on as it is."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        take_over(function.__module__)
         for batch in batches:
             values = pa.array([function(v) for v in _values(batch.column(at))],
                               type=batch.schema.field(at).type)

@@ -7,10 +7,12 @@ from math import ceil, comb, log
 import numpy as np
 import xxhash
 
+from jobsight.llm.batches import keep_between_tasks
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 # A task's table of word hashes starts afresh at this size.
-_MOST_WORDS = 1_000_000
+_MOST_WORDS = 200_000
 
 
 class _WordHashes(dict):
@@ -20,6 +22,7 @@ class _WordHashes(dict):
 
 
 _HASHES = _WordHashes()
+keep_between_tasks(_HASHES.clear)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -27,13 +30,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    if len(_HASHES) > _MOST_WORDS:
-        _HASHES.clear()
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-
-
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the runs of ``size`` words.
 
@@ -42,7 +38,9 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
     words = words_of(text)
     if len(words) < size:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
-    hashed = word_hashes(words)
+    if len(_HASHES) > _MOST_WORDS:
+        _HASHES.clear()
+    hashed = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
     n = len(words) - size + 1
     runs = hashed[:n].copy()
     for nth in range(1, size):

@@ -16,6 +16,8 @@ from functools import cache
 
 import numpy as np
 
+from jobsight.llm.batches import keep_between_tasks
+
 ID_TYPE = np.dtype("<u4")
 # Marks that a tokenizer always parts from a letter before them.
 # A space where a text may be cut: neither neighbour is white space.
@@ -107,6 +109,9 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+keep_between_tasks(encoder.cache_clear)
+
+
 def encode_rows(rows: Iterator[tuple], path: str, end_id: int,
                 batch_chars: int = 400_000) -> Iterator[tuple]:
     """(key, ids) of every (key, text), each text's ids followed by ``end_id``."""
