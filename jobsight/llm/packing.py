@@ -53,44 +53,33 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
 
 
 def best_filling(counts: np.ndarray, space: int) -> list[int]:
-    """Lengths, largest first, that fill ``space`` with the least waste.
+    """Lengths, largest first, that fill ``space`` with the least waste, however many it takes.
 
-    ``counts[n]`` documents of length n are left.  The best-fit filling is the
-    first incumbent; branches with one document more are searched largest first,
-    the last two levels at once, and cut off where even the bound on their waste
-    is no better.  Of equal fillings the one of fewer, larger documents stays:
-    it dominates the others, whose smaller documents fit elsewhere too.
+    ``counts[n]`` documents of length n are left.  Sums that documents can reach
+    are bits of a number, extended by one length after the other, largest first,
+    until one sum fills the space.  So small documents, which fit anywhere, are
+    kept for later.
     """
-    best, used, left = [], counts.copy(), space
-    while left and len(fits := np.flatnonzero(used[1:left + 1])):  # best fit
-        best.append(int(fits[-1]) + 1)
-        used[best[-1]] -= 1
-        left -= best[-1]
-    for first in (0, *map(int, np.flatnonzero(counts[:space + 1])[::-1])):
-        # Two documents more, no longer than this one, cannot do better below a third.
-        if not left or (first and 3 * first <= space - left):
+    within, reached, steps = (1 << space + 1) - 1, 1, []
+    for n in map(int, np.flatnonzero(counts[1:space + 1])[::-1] + 1):
+        longer = reached
+        for copies in range(1, min(int(counts[n]), space // n) + 1):
+            longer = longer << n & within
+            new = longer & ~reached
+            if not new:  # nor would more copies reach anything new
+                break
+            reached |= new
+            steps.append((n, copies, new))
+        if reached >> space:
             break
-        rest = counts[:(first or space) + 1].copy()
-        rest[first] -= 1
-        pair = _best_pair(rest, space - first)
-        if (waste := space - first - sum(pair)) < left:
-            best, left = [n for n in (first, *pair) if n], waste
+    total, best = reached.bit_length() - 1, []
+    for n, copies, new in reversed(steps):
+        if new >> total & 1:
+            best = [n] * copies + best
+            total -= n * copies
     return best
 
 
-def _best_pair(counts: np.ndarray, space: int) -> tuple[int, int]:
-    """The two lengths (0 for none) that fill most of ``space``, the longest possible first."""
-    lengths = np.arange(len(counts))
-    have = counts > 0
-    have[0] = True
-    longest = np.maximum.accumulate(np.where(have, lengths, 0))  # that is no longer than this
-    one = lengths[:space + 1][have[:space + 1]][::-1]
-    two = longest[np.minimum(space - one, one)]
-    two = np.where((two == one) & (counts[one] < 2), longest[np.maximum(one - 1, 0)], two)
-    at = np.argmax(one + two)
-    return int(one[at]), int(two[at])
-
-
 @dataclass
 class Plan:
     """Places of documents by length and rank: one row per pattern and length in it."""

@@ -95,18 +95,26 @@ def test_packing_places_every_piece_once(spark):
     assert packing.pack(pieces.limit(0)).count() == 0
 
 
-def test_filling_wastes_as_little_as_any_of_three():
+def test_filling_wastes_as_little_as_any():
     rng = np.random.default_rng(3)
     for _ in range(150):
         counts = np.zeros(41, int)
         np.add.at(counts, rng.integers(1, 41, rng.integers(1, 7)), 1)
         space = int(rng.integers(1, 40))
         have = np.repeat(np.arange(41), counts).tolist()
-        best = max((sum(c) for n in range(4) for c in combinations_with_replacement(sorted(set(have)), n)
+        best = max((sum(c) for n in range(len(have) + 1) for c in combinations_with_replacement(sorted(set(have)), n)
                     if sum(c) <= space and all(counts[x] >= c.count(x) for x in c)), default=0)
         found = packing.best_filling(counts, space)
         assert all(counts[n] >= found.count(n) for n in found)
-        assert best <= sum(found) <= space
+        assert sum(found) == best
+
+
+def test_few_very_frequent_lengths_fill_sequences():
+    counts = np.zeros(2049, int)
+    counts[[700, 337]] = 1000, 4000
+    plan = packing.plan_sequences(counts)
+    sequence, _ = plan.places(np.repeat([700, 337], [1000, 4000]), np.r_[:1000, :4000])
+    assert len(np.unique(sequence)) == 1000  # each of 700 + 4 * 337 = 2048 tokens
 
 
 def test_few_sequences():
