@@ -14,6 +14,7 @@ from jobsight.llm import (
     packing,
     quality,
     secrets,
+    simhash,
     token_files,
     url_filter,
     web_archive,
@@ -91,6 +92,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of those that differ in three bits at most."""
+    return simhash.group_by_simhash(_table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the web archives written."""
     archives = web_archive.write_archives(_table(spark, folder, "pages"))
