@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.llm import (
+    alignment,
     decontamination,
     licenses,
     near_duplicates,
@@ -97,6 +98,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.group_by_simhash(_table(spark, folder, "documents"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens in two tokenizers are linked, and how common their links are."""
+    return alignment.align_tokenizers(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                      _tokenizer("piece_bpe_32k.model"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the web archives written."""
     archives = web_archive.write_archives(_table(spark, folder, "pages"))

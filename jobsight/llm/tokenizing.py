@@ -8,6 +8,7 @@ encoding several times faster with exactly the same ids.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -24,6 +25,35 @@ ID_TYPE = np.dtype("<u4")
 _MARKS = ".,;:!?%*&#$|"
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
+# How byte-level tokenizers split a text into words, and how they treat white space.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+_SPACES = r"|\s+(?!\S)|\s+"
+# Where white space stands alone, the simpler and faster pattern does the same.
+_LONE_SPACES = r"|\s+"
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself where it can be printed."""
+    printed = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in set(printed)]
+    return {chr(byte): byte for byte in printed} | {chr(256 + nth): byte for nth, byte in enumerate(others)}
+
+
+def byte_vocabulary(path: str) -> dict[bytes, int] | None:
+    """The bytes of each id in a byte-level tokenizer file; None for another kind.
+
+    Merges must be numbered in their order, as then the ids say all about them.
+    """
+    with open(path, encoding="utf-8") as file:
+        told = json.load(file)
+    model, letters = told["model"], byte_letters()
+    merges = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model.get("merges", ())]
+    if (told["pre_tokenizer"] or {}).get("type") != "ByteLevel" or told["normalizer"] or \
+            [model["vocab"].get(merged) for merged in merges] != [*range(256, 256 + len(merges))]:
+        return None
+    special = {token["content"] for token in told["added_tokens"]}
+    return {bytes(letters[c] for c in token): n for token, n in model["vocab"].items() if token not in special}
+
 
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
@@ -103,6 +133,20 @@ def _open(piece: str) -> bool:
     return not piece or piece[0].isspace() or piece[-1].isspace()
 
 
+def byte_level_encoders(path: str) -> tuple | None:
+    """tiktoken encoders with a tokenizer file's ids: for texts where white space stands alone, and for all.
+
+    None unless the file is a byte-level one.  Special tokens are plain text to them.
+    """
+    vocabulary = byte_vocabulary(path)
+    if vocabulary is None:
+        return None
+    import tiktoken
+
+    return tuple(tiktoken.Encoding("words", pat_str=_WORDS + spaces, mergeable_ranks=vocabulary, special_tokens={})
+                 for spaces in (_LONE_SPACES, _SPACES))
+
+
 @cache
 def encoder(path: str) -> TextEncoder:
     """The process's encoder for ``path``: Python workers live on between tasks."""
