@@ -21,6 +21,7 @@ from jobsight.operators import (
 from jobsight.plans import pipeline
 from jobsight.session import shared_dir
 from jobsight.sources import store
+from jobsight.sources.buckets import BucketedTable
 from jobsight.sources.tables import read_table, table_path
 from jobsight.streaming import ingest
 
@@ -503,26 +504,41 @@ def upsert_raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _out(spark, tables_dir, "ingest", _versions(spark, tables_dir, "raw_postings"))
+    """The raw table after all load batches, which leave a snapshot each."""
+    root = _out(spark, tables_dir, "ingest", _versions(spark, tables_dir, "raw_postings", "posting_loads"))
     return ingest.incremental_ingest(
         spark, _t(spark, tables_dir, "raw_postings"), table_path(tables_dir, "posting_loads"),
         f"{root}/raw", f"{root}/checkpoint")
 
 
+def live_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The star schema, published anew whenever load batches have come in; one row a fact."""
+    root = _out(spark, tables_dir, "live_star", _versions(spark, tables_dir, "raw_postings", "posting_loads"))
+
+    def publish(raw) -> None:
+        pipeline.publish_star_of(raw, f"{root}/star", RUN_DATE)
+
+    ingest.incremental_ingest(
+        spark, _t(spark, tables_dir, "raw_postings"), table_path(tables_dir, "posting_loads"),
+        f"{root}/raw", f"{root}/checkpoint", after_fold=publish)
+    publish(BucketedTable(spark, f"{root}/raw"))
+    return pipeline.facts_in_words(spark, f"{root}/star")
+
+
 def stream_new_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _out(spark, tables_dir, "new_postings")
+    root = _out(spark, tables_dir, "new_postings", _versions(spark, tables_dir, "scraped_postings"))
     return ingest.stream_new_postings(spark, table_path(tables_dir, "scraped_postings"),
                                       f"{root}/table", f"{root}/checkpoint")
 
 
 def stream_skill_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _out(spark, tables_dir, "skill_counts")
+    root = _out(spark, tables_dir, "skill_counts", _versions(spark, tables_dir, "posting_loads"))
     return ingest.stream_skill_counts(spark, table_path(tables_dir, "posting_loads"),
                                       f"{root}/table", f"{root}/checkpoint")
 
 
 def stream_crawl_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _out(spark, tables_dir, "crawl_health")
+    root = _out(spark, tables_dir, "crawl_health", _versions(spark, tables_dir, "listing_pages", "detail_pages"))
     return ingest.stream_crawl_health(spark, table_path(tables_dir, "listing_pages"),
                                       table_path(tables_dir, "detail_pages"),
                                       f"{root}/table", f"{root}/checkpoint")
@@ -540,7 +556,14 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _day_root(spark: SparkSession, tables_dir: str) -> str:
-    return _out(spark, tables_dir, "daily", _versions(spark, tables_dir, "raw_postings", "listing_pages", "detail_pages"))
+    # One raw table for all days to come; only another table to begin with starts a new one.
+    return _out(spark, tables_dir, "daily", _versions(spark, tables_dir, "raw_postings"))
+
+
+def backfill_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawl day run into one raw table, with what each day brought."""
+    root = _out(spark, tables_dir, "backfill", _versions(spark, tables_dir, "raw_postings"))
+    return pipeline.run_all_days(spark, tables_dir, root, RUN_DATE)
 
 
 def _versions(spark: SparkSession, tables_dir: str, *names: str) -> str:

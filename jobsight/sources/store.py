@@ -57,6 +57,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all; an existing one is an error."""
+    fs, target, jvm = _fs(spark, path)
+    part = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, part, text)
+    if fs.exists(target) or not fs.rename(jvm.org.apache.hadoop.fs.Path(part), target):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath, jvm = _fs(spark, path)
     stream = fs.open(hpath)

@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from jobsight.operators import star
 from jobsight.operators.upsert import upsert, upsert_batch
+from jobsight.plans import reports
 from jobsight.sources.schemas import RAW_COLUMNS
-from jobsight.sources.store import SnapshotStore
+from jobsight.sources.buckets import BucketedTable
 from jobsight.sources.tables import read_table
 from jobsight.streaming import ingest
 from oracle import rows_of
@@ -89,8 +91,9 @@ def test_incremental_ingest_equals_ordered_batches_after_restart(spark, odd_dir,
     final = ingest.incremental_ingest(spark, raw, landing + "/*", store, ckpt,
                                       files_per_trigger=1)
     assert rows(final) == rows_of(ordered_upserts_expected(raw, loads), RAW_COLUMNS)
-    stored = SnapshotStore(spark, store, ingest.INGEST_SCHEMA)
-    assert stored.applied_batches() == ids
+    snapshots = BucketedTable(spark, store).snapshots()
+    assert [s.batch_id for s in snapshots] == [None, *(i for group in groups for i in group)]
+    assert rows(BucketedTable(spark, store).read(snapshots[0])) == rows(raw)
 
 
 def test_ingest_stopped_after_a_snapshot_applies_nothing_twice(spark, odd_dir, scratch_dir, monkeypatch):
@@ -99,19 +102,43 @@ def test_ingest_stopped_after_a_snapshot_applies_nothing_twice(spark, odd_dir, s
     landing = os.path.join(scratch_dir, "landing")
     loads.repartition(1).write.parquet(landing)
     places = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ckpt")
-    write = SnapshotStore.write
+    fold = BucketedTable.fold
 
-    def stop_after_write(*args):
-        write(*args)
+    def stop_after_fold(*args):
+        fold(*args)
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(SnapshotStore, "write", stop_after_write)
+    monkeypatch.setattr(BucketedTable, "fold", stop_after_fold)
     with pytest.raises(Exception, match="stopped for the test"):
         ingest.incremental_ingest(spark, raw, landing, *places)
-    monkeypatch.setattr(SnapshotStore, "write", write)
+    monkeypatch.setattr(BucketedTable, "fold", fold)
     final = ingest.incremental_ingest(spark, raw, landing, *places)
     assert rows(final) == rows_of(ordered_upserts_expected(raw, loads), RAW_COLUMNS)
-    assert len(SnapshotStore(spark, places[0], ingest.INGEST_SCHEMA).versions()) == 1
+    assert len(BucketedTable(spark, places[0]).snapshots()) == 1 + loads.select("batch_id").distinct().count()
+
+
+def test_every_snapshot_equals_the_batches_so_far(spark, odd_dir, scratch_dir):
+    raw, loads = read_table(spark, odd_dir, "raw_postings"), read_table(spark, odd_dir, "posting_loads")
+    table = BucketedTable(spark, os.path.join(scratch_dir, "table"))
+    table.create(raw, buckets=5)
+    ids = sorted(r[0] for r in loads.select("batch_id").distinct().collect())
+    table.fold(loads, {})
+    for place in (1, len(ids) // 2, len(ids)):
+        want = ordered_upserts_expected(raw, loads.where(F.col("batch_id") <= ids[place - 1]))
+        assert rows(table.read(table.snapshots()[place])) == rows_of(want, RAW_COLUMNS)
+    # A batch that always comes whole replaces what it brought before.
+    link = loads.where("job_link IS NOT NULL AND batch_id = %d" % ids[-1]).limit(1)
+    for _ in range(2):
+        table.fold(link, {}, whole=True)
+        assert table.read().where(F.col("job_link") == link.first().job_link).count() == 1
+
+
+def test_live_star_follows_the_batches(spark, odd_dir):
+    facts = reports.live_star_schema(spark, odd_dir)
+    final = reports.incremental_ingest(spark, odd_dir)
+    staged = star.stage_postings(final, reports.RUN_DATE)
+    assert facts.count() == star.fact_job_postings(staged).count()
+    assert facts.agg(F.sum("skills")).first()[0] > 0
 
 
 def test_stream_new_postings_matches_batch_after_restart(spark, odd_dir, scratch_dir):
