@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import (
-    activity, forecast, history, language, market, pages, quality, salaries, similarity, skills, star, titles,
-    upsert, validation,
+    activity, as_of, demand_levels, forecast, history, language, market, open_periods, pages,
+    quality, reach, salaries, similarity, skills, star, titles, upsert, validation,
 )
 from jobsight.plans import pipeline
 from jobsight.session import shared_dir
 from jobsight.sources import store
 from jobsight.sources.buckets import BucketedTable
 from jobsight.sources.tables import read_table, table_path
-from jobsight.streaming import ingest
+from jobsight.streaming import ingest, outages
 
 # Date stamped on staged rows by these jobs; callers of the operators pass their own.
 RUN_DATE = dt.date(2027, 1, 1)
@@ -549,6 +549,39 @@ def run_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.run_day(spark, tables_dir, _day_root(spark, tables_dir), RUN_DATE)
 
 
+def salary_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sighting priced with what was known at its time."""
+    return as_of.salary_as_of(*[_t(spark, tables_dir, name) for name in (
+        "posting_sightings", "occupation_titles", "salary_payloads", "ppp_payloads")])
+
+
+def competing_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_periods.competing_postings(_t(spark, tables_dir, "posting_sightings"))
+
+
+def posting_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_periods.posting_survival(_t(spark, tables_dir, "posting_sightings"))
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand_levels.demand_change_points(_t(spark, tables_dir, "posting_loads"))
+
+
+def reach_over_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies hiring per country from every month to every later one, from stored daily sketches."""
+    scraped = _t(spark, tables_dir, "scraped_postings")
+    stored = reach.DailyReach(spark, _out(spark, tables_dir, "reach", _versions(spark, tables_dir, "scraped_postings")))
+    stored.add(scraped)
+    return stored.over(reach.month_spans(scraped))
+
+
+def crawl_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of failed fetches in both page tables, read as streams."""
+    return outages.crawl_outages(
+        spark, table_path(tables_dir, "listing_pages"), table_path(tables_dir, "detail_pages"),
+        _out(spark, tables_dir, "outages", _versions(spark, tables_dir, "listing_pages", "detail_pages")))
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest crawl day end to end; returns the data-test report of the published star."""
     run_day(spark, tables_dir)

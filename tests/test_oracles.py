@@ -6,7 +6,7 @@ import pytest
 
 from jobsight.functions.text import WHITESPACE_CLASS
 from jobsight.operators import (
-    activity, history, language, market, pages, quality, salaries, star, validation,
+    activity, history, language, market, open_periods, pages, quality, salaries, star, validation,
 )
 from jobsight.plans import reports
 from oracle import assert_same
@@ -39,6 +39,7 @@ CASES = {
     "localize_salaries": salaries.LOCALIZE_SALARIES_SQL,
     "repost_intervals": history.REPOST_INTERVALS_SQL,
     "posting_history": history.POSTING_HISTORY_SQL,
+    "posting_survival": open_periods.POSTING_SURVIVAL_SQL,
     **star.market_sql(reports.RUN_DATE),
     **STAR_SQL,
 }
