@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from jobsight.llm import (
     alignment,
     decontamination,
-    licenses,
     near_duplicates,
     packing,
     quality,
@@ -19,7 +18,6 @@ from jobsight.llm import (
     token_files,
     url_filter,
     web_archive,
-    winnowing,
 )
 from jobsight.session import save_table
 
@@ -111,33 +109,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edit that ends like the next document.
-
-    The likeness to the edited text shows what survives a replaced third, and
-    that to the next document what unrelated texts share.
-    """
-    docs = _table(spark, folder, "documents").withColumn("text", F.coalesce("text", F.lit("")))
-    dealt, order = winnowing.deal_neighbours(docs, "doc_id", "text")
-    length = F.char_length("text")
-    replaced = F.floor(length / 3).cast("int")
-    edited = F.concat(F.left("text", length - replaced), F.left(F.lead("text").over(order), replaced))
-    both = dealt.withColumn("n_chars", length.cast("long")).withColumn("edited", edited)
-    for text in ("text", "edited"):
-        both = winnowing.fingerprint(both, text, f"{text}_marks")
-        both = both.withColumn(f"{text}_hashes", winnowing.hashes(F.col(f"{text}_marks")))
-    own, changed = F.col("text_hashes"), F.col("edited_hashes")
-    return both.withColumn("next_hashes", F.lead(own).over(order)).where("NOT guest").select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        _digest("text_marks").alias("fingerprint"), _digest("edited_marks").alias("edited_fingerprint"),
-        winnowing.likeness(own, changed).alias("near_edited"),
-        winnowing.likeness(own, F.col("next_hashes")).alias("near_next"))
-
-
-def _digest(marks: str) -> Column:
-    return F.lower(F.concat(F.hex(F.xxhash64(marks)), F.hex(F.xxhash64(F.lit(1), marks))))
-
-
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block every page, and the rule that says so."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
@@ -148,12 +119,6 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
-def document_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence of every document, its own or that of its language's or source's folder."""
-    path = F.concat_ws("/", "source", "lang", F.concat(F.col("doc_id").cast("string"), F.lit(".txt")))
-    return licenses.scan_licences(_table(spark, folder, "documents").withColumn("path", path))
-
-
 # Stages of the corpus pipeline: functions of (spark, documents, folder).
 
 

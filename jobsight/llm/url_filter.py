@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.llm import urls
@@ -35,11 +35,9 @@ class Rule:
         return own & path.startswith(self.path)
 
 
-# Levels of the template tree; what lies deeper is one wildcard.
-LEVELS = 6
 # A segment keeps its text if it has this share of its siblings' pages, and so many.
 LEAST_SHARE, LEAST_PAGES = 0.02, 5
-# Branches whose blocked share differs by less than so many standard errors are merged.
+# Branches whose blocked shares differ by less than so many standard errors are merged.
 MERGE_BELOW = 3.0
 # Labelled pages that the wider template counts for, and the share that rejects.
 PRIOR_PAGES, REJECT_FROM = 5.0, 0.5
@@ -59,9 +57,12 @@ def apply_rules(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
 
 
 def _shape(segment: Column) -> Column:
-    """A varying segment's wildcard: digits and letters give way, an extension stays."""
+    """A varying segment's wildcard: digits and letters give way, an extension stays.
+
+    No path has a question mark, so the names of wildcards and merged branches are never segments.
+    """
     ending = F.regexp_extract(segment, r"(\.[A-Za-z]{1,5})$", 1)
-    return F.when(segment == "", segment).otherwise(F.concat(F.lit("*"), ending))
+    return F.when(segment == "", segment).otherwise(F.concat(F.lit("?"), ending))
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
@@ -70,13 +71,20 @@ def path_templates(paths: DataFrame) -> DataFrame:
     ``paths`` has the columns host and path, once each, and the counts ``pages``,
     ``known`` (pages that a rule labels) and ``blocked``.  The common template is
     that before branches are merged, so it compares across hosts.  The trees are
-    built level by level for all hosts at once.  What is looked up is small,
-    however large a host: frequent segments, and the branches they leave.
+    built level by level for all hosts at once, down to the last segment, but a
+    branch ends where too few pages are left to split.  What is looked up is
+    small, however large a host: frequent segments, and the branches they leave.
     """
-    parts = F.slice(F.split("path", "/"), 2, LEVELS)
+    parts = F.filter(F.split("path", "/"), lambda _, nth: nth > 0)
     rows = save_table(paths.withColumns({"parts": parts, "template": F.lit(""), "common": F.lit("")}))
-    for level in range(rows.agg(F.max(F.size("parts"))).first()[0] or 0):
-        rows = rows.withColumn("part", F.get("parts", F.lit(level)))
+    level = 0
+    while True:
+        deeper = rows.where(F.size("parts") > level).groupBy("common").agg(F.sum("pages").alias("left"))
+        deeper = save_table(deeper.where(F.col("left") >= LEAST_PAGES))
+        if deeper.isEmpty():
+            break
+        rows = (rows.join(deeper, "common", "left")
+                .withColumn("part", F.when(F.col("left").isNotNull(), F.get("parts", F.lit(level)))).drop("left"))
         here, anywhere = _frequent(rows, "host", "template"), _frequent(rows, "common")
         named = (rows.join(here.withColumnRenamed("frequent", "here"), ["host", "template", "part"], "left")
                  .join(anywhere, ["common", "part"], "left")
@@ -89,6 +97,7 @@ def path_templates(paths: DataFrame) -> DataFrame:
         rows = save_table(rows.join(_merge(branches), ["host", "template", "name"], "left")
                           .withColumn("template", F.concat_ws("/", "template", "branch"))
                           .drop("name", "branch"))
+        level += 1
     return rows.drop("parts")
 
 
@@ -101,14 +110,40 @@ def _frequent(rows: DataFrame, *node: str) -> DataFrame:
             .select(*node, "part", F.col("part").alias("frequent")))
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two branches may well be blocked equally often, by the pages known of each."""
+    rate = (a.blocked + b.blocked) / (a.known + b.known)
+    error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.01)) * (1 / a.known + 1 / b.known))
+    return F.abs(a.blocked / a.known - b.blocked / b.known) < MERGE_BELOW * error
+
+
 def _merge(branches: DataFrame) -> DataFrame:
-    """(host, template, name, branch): branches blocked about as often as all siblings become one."""
-    siblings = Window.partitionBy("host", "template")  # frequent segments and a few wildcards
-    rate = F.try_divide(F.sum("blocked").over(siblings), F.sum("known").over(siblings))
-    error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.01)) / F.col("known"))
-    alike = (F.col("known") > 0) & (F.abs(F.col("blocked") / F.col("known") - rate) < MERGE_BELOW * error)
-    return branches.select("host", "template", "name",
-                           F.when(alike, "*").otherwise(F.col("name")).alias("branch"))
+    """(host, template, name, branch): sibling branches that are blocked alike become one.
+
+    Siblings are frequent segments and a few wildcards.  In order of their
+    blocked share each joins the group before it, if it is like all of that.
+    """
+    groups = "array<struct<names: array<string>, known: bigint, blocked: bigint>>"
+
+    def join(merged: Column, branch: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        both = F.struct(F.concat(last.names, branch.names).alias("names"), (last.known + branch.known).alias("known"),
+                        (last.blocked + branch.blocked).alias("blocked"))
+        return F.when((F.size(merged) > 0) & _alike(last, branch), F.concat(
+            F.slice(merged, F.lit(1), F.size(merged) - 1), F.array(both))).otherwise(F.concat(merged, F.array(branch)))
+
+    own = F.struct((F.col("blocked") / F.col("known")).alias("share"), F.array("name").alias("names"),
+                   F.col("known").cast("bigint").alias("known"), F.col("blocked").cast("bigint").alias("blocked"))
+    siblings = (branches.where("known > 0").groupBy("host", "template").agg(F.sort_array(F.collect_list(own)).alias("all"))
+                .withColumn("all", F.transform("all", lambda b: F.struct(b.names.alias("names"), b.known.alias("known"),
+                                                                         b.blocked.alias("blocked")))))
+    merged = siblings.select("host", "template", F.explode(
+        F.aggregate("all", F.array().cast(groups), join)).alias("group"))
+    named = (merged.where(F.size("group.names") > 1)
+             .select("host", "template", F.explode("group.names").alias("name"),
+                     F.concat(F.lit("?="), F.array_min("group.names")).alias("merged")))
+    return (branches.join(named, ["host", "template", "name"], "left")
+            .select("host", "template", "name", F.coalesce("merged", "name").alias("branch")))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
@@ -117,7 +152,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     The longest fitting rule decides.  Where none fits, the page's template is
     blocked if the smoothed share of blocked pages in it reaches
     ``REJECT_FROM``; without evidence it is allowed.  A NULL URL has an empty
-    host and path.
+    host and path.  Repeated rows stay and count as pages of their own.
     """
     ruled = save_table(apply_rules(pages.select(key, url), rules, url).drop(url))
     blocked = F.count_if(F.col("verdict") == "block").alias("blocked")

@@ -152,9 +152,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
                         .select("sort_key", "page", F.sha1("payload").alias("digest")))
     stored = shared.groupBy("digest").agg(F.max("page").alias("original"), F.min("page").alias("least"))
     revisits = (shared.join(stored.where("least < original").drop("least"), "digest")
-                .where("page < original").select("sort_key", "page", "original"))
+                .where("page < original").select("sort_key", "page", "original", "digest").distinct())
     # A revisit's notice sorts right before its page, so the payloads move only once.
-    noted = (rows.withColumn("original", F.lit(None).cast("long"))
+    noted = (rows.withColumns({"original": F.lit(None).cast("long"), "digest": F.lit(None).cast("string")})
              .unionByName(revisits, allowMissingColumns=True)
              .repartitionByRange(task_slots(pages.sparkSession), "sort_key", "page")
              .sortWithinPartitions("sort_key", "page", F.col("original").isNull()))
@@ -162,14 +162,18 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
     def write(found: Rows) -> Rows:
         part = TaskContext.get().partitionId()
         files, path = new_file(folder, f"part-{part:06}.warc.gz")
-        captures, at, notice = [], 0, (None, None, None)
+        captures, at, noticed, notices = [], 0, None, {}
         with files.open_output_stream(path, compression=None) as stream:
-            for sort_key, page, address, content, original in found:
+            for sort_key, page, address, content, original, digest in found:
+                if noticed != (sort_key, page):
+                    noticed, notices = (sort_key, page), {}
                 if original is not None:
-                    notice = sort_key, page, original
+                    notices[digest] = original
                     continue
-                known = notice[2] if notice[:2] == (sort_key, page) else None
-                data = record(page, address, content.encode("utf-8", "replace"), known, date)
+                content = content.encode("utf-8", "replace")
+                # Rows may share a key but not their payload, so the digest must agree.
+                known = notices.get(hashlib.sha1(content).hexdigest()) if notices else None
+                data = record(page, address, content, known, date)
                 stream.write(data)
                 captures.append([sort_key, at, len(data)])
                 at += len(data)
@@ -180,7 +184,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, key: str = "page
             yield part, path, captures[0][0], captures[-1][0]
 
     schema = "part int, archive string, first_key string, last_key string"
-    written = noted.select("sort_key", "page", "url", "payload", "original")
+    written = noted.select("sort_key", "page", "url", "payload", "original", "digest")
     return save_table(map_rows(written, schema, write))
 
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from jobsight.llm.url_filter import Rule, judge_urls
+from jobsight.llm.url_filter import Rule, _merge, judge_urls
 from jobsight.llm.web_archive import CaptureIndex, find_captures, read_captures, write_archives
 
 RULES = [Rule("allow", "com", "/"), Rule("block", "a.com", "/en/"), Rule("allow", "www.a.com", "/en/")]
@@ -31,6 +31,43 @@ def test_template_learned_from_other_hosts(spark):
     assert judged == {("/en/", "block"), ("/de/", "allow")}
 
 
+def verdicts(spark, rows, host):
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    return {r.path: r.verdict for r in judge_urls(pages, RULES).where(f"host = '{host}'").collect()}
+
+
+def branches(spark, counts):
+    """Which of the sibling branches, given as name: (known, blocked), are merged."""
+    table = spark.createDataFrame([("h", "", name, *own) for name, own in counts.items()],
+                                  "host string, template string, name string, known long, blocked long")
+    return {r.name: r.branch for r in _merge(table).collect()}
+
+
+def test_only_branches_blocked_alike_are_merged(spark):
+    found = branches(spark, {"?": (100, 100), "a": (100, 5), "b": (100, 5), "c": (0, 0), "d": (100, 50)})
+    assert found["a"] == found["b"] and len({found[n] for n in "?acd"}) == 4 and found["c"] == "c"
+    found = branches(spark, {"a": (20, 20), "b": (20, 20), "c": (20, 1)})
+    assert found["a"] == found["b"] != found["c"]
+
+
+def test_deep_segments_decide(spark):
+    deep = "/".join("abcdefg")
+    rows = [f"http://h{i % 3}.a.com/en/{deep}/bad/{i}" for i in range(40)]  # blocked by rule
+    rows += [f"http://www.a.com/en/{deep}/good/{i}" for i in range(40)]  # allowed by rule
+    rows += [f"http://n.org/en/{deep}/{kind}/{i}" for kind in ("bad", "good") for i in range(20)]
+    assert {(path.split("/")[9], verdict) for path, verdict in verdicts(spark, rows, "n.org").items()} == \
+        {("bad", "block"), ("good", "allow")}
+
+
+def test_pages_that_share_a_key_keep_their_payloads(spark):
+    rows = [(1, "http://h.test/a", "x" * 2000), (1, "http://h.test/a", "y" * 2000), (2, "http://h.test/b", "x" * 2000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = read_captures(write_archives(pages)).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, r.payload_digest) for r in found) == sorted([
+        (1, "revisit", 2, hashlib.sha1(b"x" * 2000).hexdigest()), (1, "response", None, hashlib.sha1(b"y" * 2000).hexdigest()),
+        (2, "response", None, hashlib.sha1(b"x" * 2000).hexdigest())], key=lambda r: tuple(map(str, r)))
+
+
 def test_archives_give_back_every_page(spark):
     rng = random.Random(9)
     big = ["é" * 500, "b" * 1000, "\r\n\r\n" * 300]
