@@ -52,31 +52,50 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
                     "ids_crc32 long" + ", ids binary" * with_ids, pieces)
 
 
+def best_fit(counts: np.ndarray, space: int) -> list[int]:
+    """Lengths that fill ``space`` by taking the longest document that fits, again and again."""
+    filling: list[int] = []
+    for n in map(int, np.flatnonzero(counts[1:space + 1])[::-1] + 1):
+        copies = min(int(counts[n]), space // n)
+        filling += [n] * copies
+        space -= n * copies
+        if not space:
+            break
+    return filling
+
+
 def best_filling(counts: np.ndarray, space: int) -> list[int]:
     """Lengths, largest first, that fill ``space`` with the least waste, however many it takes.
 
-    ``counts[n]`` documents of length n are left.  Sums that documents can reach
-    are bits of a number, extended by one length after the other, largest first,
-    until one sum fills the space.  So small documents, which fit anywhere, are
-    kept for later.
+    ``counts[n]`` documents of length n are left.  This is a branch-and-bound
+    search over the copies of each length, most copies of the largest first, so
+    that a filling never holds what one longer document could replace.  The
+    best-fit filling is the first solution.  A branch is given up if its waste
+    must exceed the least possible; the bound is exact, as a table holds all sums
+    that the lengths from each one down can reach, as the bits of a number.
     """
-    within, reached, steps = (1 << space + 1) - 1, 1, []
-    for n in map(int, np.flatnonzero(counts[1:space + 1])[::-1] + 1):
-        longer = reached
-        for copies in range(1, min(int(counts[n]), space // n) + 1):
-            longer = longer << n & within
-            new = longer & ~reached
-            if not new:  # nor would more copies reach anything new
-                break
-            reached |= new
-            steps.append((n, copies, new))
-        if reached >> space:
+    best = best_fit(counts, space)
+    if sum(best) == space:
+        return best
+    lengths, within, reached = list(map(int, np.flatnonzero(counts[1:space + 1])[::-1] + 1)), (1 << space + 1) - 1, [1]
+    for n in reversed(lengths):
+        sums, copies, step = reached[-1], min(int(counts[n]), space // n), 1
+        while copies:  # any number of copies is a sum of these steps
+            step = min(step, copies)
+            sums |= sums << step * n & within
+            copies, step = copies - step, 2 * step
+        reached.append(sums)
+    left = reached.pop().bit_length() - 1
+    if sum(best) == left:
+        return best
+    best = []
+    for n in lengths:
+        below = reached.pop()
+        copies = next(c for c in range(min(int(counts[n]), left // n), -1, -1) if below >> left - c * n & 1)
+        best += [n] * copies
+        left -= n * copies
+        if not left:
             break
-    total, best = reached.bit_length() - 1, []
-    for n, copies, new in reversed(steps):
-        if new >> total & 1:
-            best = [n] * copies + best
-            total -= n * copies
     return best
 
 
