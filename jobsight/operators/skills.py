@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import WS, md5_hex, strip_ws
 from jobsight.operators.language import doc_languages
-from jobsight.session import spread
+from jobsight.session import save_table, spread
 from jobsight.sources.schemas import RAW_FIELDS
 
 # Seed words whose vectors define trigger sentences.
@@ -279,16 +279,16 @@ def skill_lists(english_docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def english_documents(postings: DataFrame, profiles) -> DataFrame:
-    """Distinct descriptions detected as English, kept in memory for reuse.
+    """Distinct descriptions detected as English, written once for reuse.
 
-    Each distinct description is scored once; the frame feeds sentence
-    splitting, the noise rules and the list join, so it is persisted
-    (recomputed from its lineage if an executor is lost).
+    Each distinct description is scored once; sentence splitting, the noise
+    rules and the list join all read the written copy, so nothing stays in the
+    executors' memory and a lost executor costs no second scoring.
     """
     docs = documents(postings)
     langs = doc_languages(docs.select("doc", F.col("job_description").alias("text")), profiles)
     english = langs.where(F.col("lang") == "en").select("doc")
-    return docs.join(english, "doc", "left_semi").persist()
+    return save_table(docs.join(english, "doc", "left_semi"))
 
 
 def extract_skill_lists(docs: DataFrame, dictionary: DataFrame, lexicon: DataFrame,
