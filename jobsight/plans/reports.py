@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsight.operators import (
-    activity, as_of, demand_levels, forecast, history, language, market, open_periods, pages,
-    quality, reach, salaries, similarity, skills, star, titles, upsert, validation,
+    activity, as_of, career_paths as paths, demand_levels, forecast, history, language, market, open_periods,
+    pages, quality, reach, salaries, search, similarity, skills, star, titles, upsert, validation,
 )
 from jobsight.plans import pipeline
 from jobsight.session import shared_dir
@@ -274,6 +274,11 @@ def career_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.career_moves(_t(spark, tables_dir, "raw_postings"))
 
 
+def career_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From any occupation to any other by way of close ones, with the fewest skills to learn."""
+    return paths.career_paths(career_moves(spark, tables_dir))
+
+
 def skill_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly skill demand forecast for four weeks that the forecast has not seen."""
     loads = _t(spark, tables_dir, "posting_loads")
@@ -582,6 +587,12 @@ def crawl_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
         _out(spark, tables_dir, "outages", _versions(spark, tables_dir, "listing_pages", "detail_pages")))
 
 
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best postings for every phrase of the skill dictionary."""
+    phrases = _t(spark, tables_dir, "skill_phrases").select(F.col("phrase").alias("query"))
+    return search.ranked_search(_t(spark, tables_dir, "scraped_postings"), phrases)
+
+
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest crawl day end to end; returns the data-test report of the published star."""
     run_day(spark, tables_dir)
