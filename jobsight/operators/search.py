@@ -29,7 +29,8 @@ def word_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
     ``found`` holds (token, times), with :data:`ANY_TEXT` once for every text.
     """
     tokens = F.concat(F.array(F.lit(ANY_TEXT)), F.col("tokens"))
-    wanted = words.union(words.sparkSession.createDataFrame([(ANY_TEXT,)], "token string")).distinct()
+    # Written first, so that Spark knows their size and sends few words to the texts, not the texts to the words.
+    wanted = save_table(words.union(words.sparkSession.createDataFrame([(ANY_TEXT,)], "token string")).distinct())
     return (texts.select("job_link", F.size("tokens").alias("length"), F.explode(tokens).alias("token"))
             .join(wanted, "token")
             .groupBy("job_link", "length", "token").agg(F.count(F.lit(1)).alias("times"))
