@@ -1,10 +1,12 @@
 """The raw postings table, kept in buckets so that a load batch rewrites few of them.
 
 A bucket holds the rows whose job links share a hash.  Folding batches in writes
-new copies of the buckets that each batch touches, and nothing else.  A snapshot
-says for every bucket which folder to read, so there is one for each load batch,
-and all share what did not change.  Snapshots are recorded in numbered log files,
-one for each fold, which appear whole or not at all.
+one new copy of the buckets that they touch, however many batches come together,
+and nothing else.  Every row says from which step on it is in the table and at
+which step it was replaced, a step being one batch.  A snapshot is a step and the
+folder of every bucket, so there is one for each load batch, and all share their
+rows.  Snapshots are recorded in numbered log files, one for each fold, which
+appear whole or not at all.
 """
 
 from __future__ import annotations
@@ -22,14 +24,16 @@ from jobsight.sources.store import list_children, new_version, read_text, write_
 
 # A new table has as many buckets as the cluster has cores, and at least these.
 LEAST_BUCKETS = 16
-STORED_SCHEMA = _struct(*RAW_FIELDS, ("_batch_id", LongType()))
+# A row without steps is there at any.
+STORED_SCHEMA = _struct(*RAW_FIELDS, ("_batch_id", LongType()), ("_from", LongType()), ("_until", LongType()))
 
 
 @dataclass
 class Snapshot:
-    """The table after one load batch (None: as it began): a folder for every bucket that has rows."""
+    """The table after one load batch (None: as it began): its step, and a folder for every bucket that has rows."""
 
     batch_id: int | None
+    step: int
     folders: dict[str, str]
 
 
@@ -45,9 +49,10 @@ class BucketedTable:
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Begin the table with ``rows`` that no batch brought; its number of buckets stays."""
         buckets = buckets or max(LEAST_BUCKETS, self.spark.sparkContext.defaultParallelism)
-        stored = rows.select(*RAW_COLUMNS, F.lit(None).cast("bigint").alias("_batch_id"))
-        written = self._write(stored.select("*", F.lit(0).alias("step"), _bucket(buckets).alias("bucket")))
-        self._log(0, {"buckets": buckets, "before": written.get(0, {}), "batches": [], "progress": {}})
+        stored = rows.select(*RAW_COLUMNS, *[F.lit(v).cast("bigint").alias(c) for c, v in
+                                             (("_batch_id", None), ("_from", 0), ("_until", None))])
+        written = self._write(stored.withColumn("bucket", _bucket(buckets)).repartition("bucket"))
+        self._log(0, {"buckets": buckets, "before": written, "steps": 0, "batches": [], "progress": {}})
 
     def version(self) -> str:
         """Names the table's present state."""
@@ -64,15 +69,18 @@ class BucketedTable:
             log = self._read_log(name)
             folders = log["before"]
             if not found:
-                found.append(Snapshot(None, folders))
-            for batch_id, changed in log["batches"]:
+                found.append(Snapshot(None, 0, folders))
+            for step, (batch_id, changed) in enumerate(log["batches"], log.get("steps", 0) + 1):
                 folders = folders | changed
-                found.append(Snapshot(batch_id, folders))
+                found.append(Snapshot(batch_id, step, folders))
         return found
 
     def read(self, snapshot: Snapshot | None = None) -> DataFrame:
         """The table at ``snapshot``, by default as it is now."""
-        return self._folders(snapshot.folders if snapshot else self._now()).select(*RAW_COLUMNS)
+        if snapshot is None:
+            return self._present(self._now()).select(*RAW_COLUMNS)
+        there = (F.col("_from") <= snapshot.step) & (F.col("_until").isNull() | (F.col("_until") > snapshot.step))
+        return self._folders(snapshot.folders).where(there).select(*RAW_COLUMNS)
 
     def fold(self, rows: DataFrame, progress: dict, whole: bool = False) -> None:
         """Fold in ``rows`` of any load batches (``batch_id``), and make a snapshot for each batch.
@@ -82,39 +90,39 @@ class BucketedTable:
         before are added to it, or take their links' place if batches always come
         ``whole``.  ``progress`` is noted with the snapshots.
         """
-        buckets, now = self._read_log(self._logs()[0])["buckets"], self._now()
-        arrived = rows.select(*RAW_COLUMNS, F.col("batch_id").alias("_batch_id"))
-        arrived = save_table(arrived.withColumn("bucket", _bucket(buckets)))
-        touched = arrived.groupBy("_batch_id").agg(F.collect_set("bucket")).collect()  # numbers of buckets alone
-        steps = [(row[0], step, row[1]) for step, row in enumerate(sorted(touched), 1)]
-        step_of = self.spark.createDataFrame([step[:2] for step in steps], "_batch_id long, step int")
-        stored = self._folders({b: now[b] for _, _, own in steps for b in map(str, own) if b in now})
-        every = (stored.withColumn("bucket", _bucket(buckets)).withColumn("step", F.lit(0))
-                 .unionByName(arrived.join(F.broadcast(step_of), "_batch_id")))
-        writes = self.spark.createDataFrame([(step, b) for _, step, own in steps for b in own], "at int, in int")
-        linked = every.where("job_link IS NOT NULL").withColumn("until", _replaced(whole))
-        loose = every.where("job_link IS NULL").withColumn("until", F.lit(None).cast("int"))
-        valid = (F.col("bucket") == F.col("in")) & (F.col("step") <= F.col("at")) & \
-            (F.col("until").isNull() | (F.col("until") > F.col("at")))
-        written = self._write(linked.unionByName(loose).join(writes, valid)
-                              .select(*STORED_SCHEMA.names, F.col("at").alias("step"), "bucket"))
+        last = self._read_log(self.version())
+        buckets, now, steps = self._read_log(self._logs()[0])["buckets"], self._now(), last.get("steps", 0) + len(last["batches"])
+        arrived = save_table(rows.select(*RAW_COLUMNS, F.col("batch_id").alias("_batch_id")))
+        batches = sorted(row[0] for row in arrived.select("_batch_id").distinct().collect())  # their numbers alone
+        step_of = self.spark.createDataFrame(
+            [(batch_id, step) for step, batch_id in enumerate(batches, steps + 1)], "_batch_id long, _from long")
+        touched = [str(row[0]) for row in arrived.select(_bucket(buckets)).distinct().collect()]
+        every = self._present({b: now[b] for b in touched if b in now}).unionByName(
+            arrived.join(F.broadcast(step_of), "_batch_id").withColumn("_until", F.lit(None).cast("long")))
+        dealt = every.withColumn("bucket", _bucket(buckets)).repartition("bucket")
+        # A row that comes after a greater batch of its link is in no snapshot.
+        written = self._write(dealt.withColumn("_until", _replaced(steps, whole)).where("_until IS NULL OR _until > _from"))
         self._log(len(self._logs()), {
-            "before": now, "batches": [(batch_id, written.get(step, {})) for batch_id, step, _ in steps],
-            "progress": self.progress() | progress})
+            "before": now, "steps": steps, "progress": self.progress() | progress,
+            # The new folders hold the rows of all these batches.
+            "batches": [(batch_id, {} if at else written) for at, batch_id in enumerate(batches)]})
 
-    def _write(self, rows: DataFrame) -> dict[int, dict[str, str]]:
-        """Write rows by ``step`` and ``bucket``; returns each step's folders by bucket."""
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows by ``bucket``; returns the folder of each."""
         folder = f"data/{new_version()}"
-        (rows.repartition("step", "bucket").write.partitionBy("step", "bucket").parquet(f"{self.root}/{folder}"))
-        return {int(step[5:]): {bucket[7:]: f"{folder}/{step}/{bucket}"
-                                for bucket in list_children(self.spark, f"{self.root}/{folder}/{step}")}
-                for step in list_children(self.spark, f"{self.root}/{folder}") if step.startswith("step=")}
+        rows.select(*STORED_SCHEMA.names, "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        return {name[7:]: f"{folder}/{name}" for name in list_children(self.spark, f"{self.root}/{folder}")
+                if name.startswith("bucket=")}
+
+    def _present(self, folders: dict[str, str]) -> DataFrame:
+        """The rows in ``folders`` that no batch has replaced."""
+        return self._folders(folders).where("_until IS NULL")
 
     def _folders(self, folders: dict[str, str]) -> DataFrame:
         paths = [f"{self.root}/{path}" for path in folders.values()]
         if not paths:
             return self.spark.createDataFrame([], STORED_SCHEMA)
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths).withColumn("_from", F.coalesce("_from", F.lit(0)))
 
     def _now(self) -> dict[str, str]:
         log = self._read_log(self.version())
@@ -133,16 +141,22 @@ class BucketedTable:
         write_whole(self.spark, f"{self.root}/log/{number:010}.json", json.dumps(log))
 
 
+def _loose() -> Column:
+    """Sets rows without a link apart, as they have nothing in common; NULL for others."""
+    return F.when(F.col("job_link").isNull(), F.xxhash64(*RAW_COLUMNS, "_batch_id"))
+
+
 def _bucket(buckets: int) -> Column:
     """Rows without a link are spread, as nothing looks for them."""
-    key = F.when(F.col("job_link").isNotNull(), F.xxhash64("job_link")).otherwise(F.xxhash64(*RAW_COLUMNS, "_batch_id"))
-    return F.pmod(key, F.lit(buckets)).cast("int")
+    return F.pmod(F.coalesce(_loose(), F.xxhash64("job_link")), F.lit(buckets)).cast("int")
 
 
-def _replaced(whole: bool) -> Column:
-    """The first step that brings the row's link in a greater batch; 0 if the table had one already."""
+def _replaced(steps: int, whole: bool) -> Column:
+    """The first step that brings the row's link in a greater batch; NULL if none does or it has no link."""
     order = F.coalesce("_batch_id", F.lit(-2**62)) * 2
     if whole:
-        order += (F.col("step") > 0).cast("int")
-    later = Window.partitionBy("job_link").orderBy(order).rangeBetween(1, Window.unboundedFollowing)
-    return F.min("step").over(later)
+        order += (F.col("_from") > steps).cast("int")
+    # Rows are dealt by bucket already, so the window moves none.
+    later = (Window.partitionBy("bucket", "job_link", _loose()).orderBy(order)
+             .rangeBetween(1, Window.unboundedFollowing))
+    return F.when(F.col("job_link").isNotNull(), F.min("_from").over(later))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobsight.operators import star
 from jobsight.operators.upsert import upsert, upsert_batch
 from jobsight.plans import reports
-from jobsight.sources.schemas import RAW_COLUMNS
+from jobsight.sources.schemas import RAW_COLUMNS, RAW_FIELDS
 from jobsight.sources.buckets import BucketedTable
 from jobsight.sources.tables import read_table
 from jobsight.streaming import ingest
@@ -133,6 +133,23 @@ def test_every_snapshot_equals_the_batches_so_far(spark, odd_dir, scratch_dir):
         assert table.read().where(F.col("job_link") == link.first().job_link).count() == 1
 
 
+def test_many_batches_at_once_store_each_row_once(spark, scratch_dir):
+    # Ten links that eight batches bring again and again, made up for this test.
+    loads = spark.range(80).select(
+        *[(F.concat(F.lit("link"), F.col("id") % 10) if c == "job_link" else F.lit(None)).cast(t).alias(c)
+          for c, t in RAW_FIELDS], (F.floor(F.col("id") / 10) + 1).alias("batch_id"))
+    table = BucketedTable(spark, os.path.join(scratch_dir, "table"))
+    table.create(loads.where("batch_id = 1"), buckets=2)
+    table.fold(loads, {})
+    assert spark.read.option("recursiveFileLookup", True).parquet(os.path.join(table.root, "data")).count() == 10 + 90
+    snapshots = table.snapshots()
+    assert [table.read(s).count() for s in snapshots] == [10] * 9 and table.read().count() == 10
+    # One that arrives late is in the table for no link that a greater batch has brought.
+    table.fold(loads.where("batch_id = 1").withColumn("batch_id", F.lit(0)), {})
+    assert table.read().count() == table.read(table.snapshots()[-1]).count() == 10
+    assert [table.read(s).count() for s in snapshots] == [10] * 9
+
+
 def test_live_star_follows_the_batches(spark, odd_dir):
     facts = reports.live_star_schema(spark, odd_dir)
     final = reports.incremental_ingest(spark, odd_dir)
