@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from jobsight.session import ship_package
+from jobsight.session import prepare_workers
 
 Rows = Iterator[tuple]
 
 
-# Texts are long: a thousand at a time fill a batch well, and more only take memory.
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
 _clearing: list[Callable[[], None]] = []
 _owner = [""]
 
@@ -31,12 +29,6 @@ def take_over(owner: str) -> None:
         _owner[0] = owner
 
 
-def _prepare(spark: SparkSession) -> None:
-    ship_package(spark)
-    if not spark.sparkContext.getConf().contains(_BATCH_ROWS[0]):  # the cluster's own setting wins
-        spark.conf.set(*_BATCH_ROWS)
-
-
 def map_rows(df: DataFrame, schema: str, function: Callable[[Rows], Rows],
              rows_per_batch: int = 2000) -> DataFrame:
     """Apply ``function`` (an iterator of tuples to an iterator of tuples) per partition.
@@ -45,7 +37,7 @@ def map_rows(df: DataFrame, schema: str, function: Callable[[Rows], Rows],
     at a time; output tuples are gathered into batches of ``rows_per_batch``.
     Binary columns arrive as ``bytes``.
     """
-    _prepare(df.sparkSession)
+    prepare_workers(df.sparkSession)
     fields = df.sparkSession.createDataFrame([], schema).schema
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -74,7 +66,7 @@ def map_rows(df: DataFrame, schema: str, function: Callable[[Rows], Rows],
 
 def map_column(df: DataFrame, column: str, function: Callable) -> DataFrame:
     """``df`` with ``function`` applied to each value of one column; the rest is passed on as it is."""
-    _prepare(df.sparkSession)
+    prepare_workers(df.sparkSession)
     at = df.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

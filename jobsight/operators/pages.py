@@ -20,7 +20,7 @@ from jobsight.functions.html import (
     DETAIL_SCAN_FIELDS, DETAIL_SCAN_SCHEMA, LISTING_SCAN_SCHEMA, html_text_lines, scan_detail_page,
     scan_listing_page,
 )
-from jobsight.session import save_table, ship_package, spread_narrow
+from jobsight.session import prepare_workers, save_table, spread_narrow
 from jobsight.functions.text import (
     HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text,
 )
@@ -31,6 +31,8 @@ SITE_URL = "https://jobs.example.com"
 # Words that mark a top-card flavor text as a place.
 PLACE_WORDS = ["remote", "egypt", "cairo", "dubai", "saudi", "uk", "usa", "canada",
                "germany", "france", "australia"]
+PAGES_AT_ONCE = 200
+
 
 def fetch_ok(status: Column | str = "status", html: Column | str = "html") -> Column:
     """A fetch succeeds when its status is below 400 and it returned HTML."""
@@ -59,8 +61,15 @@ select page_id, url, fetched_at, html from (
 """
 
 
-def _detail_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Few pages at a time, so that a worker holds the fields of no more, however large its batches are."""
     for batch in batches:
+        for start in range(0, len(batch), PAGES_AT_ONCE):
+            yield batch.iloc[start:start + PAGES_AT_ONCE]
+
+
+def _detail_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _parts(batches):
         scans = [scan_detail_page(h) for h in batch["html"]]
         out = pd.DataFrame.from_records(scans, columns=[n for n, _ in DETAIL_SCAN_FIELDS])
         out.insert(0, "page_id", batch["page_id"].values)
@@ -68,7 +77,7 @@ def _detail_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _scan(pages: DataFrame) -> DataFrame:
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return pages.select("page_id", "html").mapInPandas(
         _detail_scanner, "page_id long, " + DETAIL_SCAN_SCHEMA)
 
@@ -107,7 +116,7 @@ def scanned_details_of(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _listing_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _parts(batches):
         scans = [scan_listing_page(h) for h in batch["html"]]
         yield batch.drop(columns="html").assign(
             li_count=[s["li_count"] for s in scans], links=[s["links"] for s in scans])
@@ -115,7 +124,7 @@ def _listing_scanner(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def scan_listing_pages(pages: DataFrame) -> DataFrame:
     """(page_id, crawl_id, page_no, li_count, links) for each listing page, scanned where it is read."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return spread_narrow(pages.select("page_id", "crawl_id", "page_no", "html"), "page_id").mapInPandas(
         _listing_scanner, "page_id long, crawl_id long, page_no int, " + LISTING_SCAN_SCHEMA)
 

@@ -3,6 +3,7 @@ filters and column pruning reach the Parquet scan."""
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from jobsight.plans import reports
@@ -56,3 +57,12 @@ def test_profile_and_dictionary_joins_are_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in english and "Generate explode" in english
     matches = plan_of(reports.match_skills_full(spark, small_dir))
     assert "BroadcastHashJoin" in matches
+
+
+def test_page_scans_hold_few_pages(spark):
+    from jobsight.operators import pages
+    # Pages made up for this test, all in one batch.
+    batch = pd.DataFrame({"page_id": range(1000), "html": ["<h1>Title</h1>"] * 1000})
+    scanned = list(pages._detail_scanner(iter([batch])))
+    assert max(map(len, scanned)) <= pages.PAGES_AT_ONCE
+    assert pd.concat(scanned)["page_id"].tolist() == list(range(1000))
