@@ -192,25 +192,40 @@ def match_skills_full(flagged: DataFrame, dictionary: DataFrame) -> DataFrame:
             .select("doc", "skill_id").distinct())
 
 
+def _shares(flagged: DataFrame, wanted: DataFrame, cutoff: float = 0.0) -> DataFrame:
+    """(doc, skill_id, score): shares above ``cutoff`` of the ``words`` of ``wanted`` in one gated sentence.
+
+    A sentence that lacks as many words of a phrase as may be missing and one
+    more is out, so that many of them, the dictionary's rarest, lead to all
+    others.  The whole phrase is then compared where the sentence lies.  Pairs
+    may repeat.
+    """
+    size = F.size("words")
+    each = wanted.select("skill_id", "words", F.explode("words").alias("tok"))
+    spread_of = each.groupBy("tok").agg(F.count(F.lit(1)).alias("phrases"))
+    rarest = F.transform(F.array_sort(F.collect_list(F.struct("phrases", "tok"))), lambda w: w["tok"])
+    enough = F.size(F.filter(F.sequence(F.lit(1), size), lambda n: n / size > F.lit(cutoff)))
+    # Written first, so that Spark knows its size and sends a small dictionary to the sentences.
+    leading = save_table(each.join(spread_of, "tok").groupBy("skill_id", "words").agg(rarest.alias("rarest"))
+                         .select("skill_id", "words", F.explode(F.slice("rarest", F.lit(1), enough)).alias("tok")))
+    gated = (flagged.where(F.col("trigger") | F.col("task"))
+             .select("doc", "tokens", F.explode(F.array_distinct("tokens")).alias("tok")))
+    return (gated.join(leading, "tok")
+            .select("doc", "skill_id", (F.size(F.array_intersect("tokens", "words")) / size).alias("score"))
+            .where(F.col("score") > cutoff))
+
+
 def match_skills_partial(flagged: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Best partial-match score of each multi-word phrase per document.
+    """Best partial-match score of each skill with multi-word phrases per document.
 
     A phrase's score in a gated sentence is the share of its distinct
-    non-stop-word tokens present in the sentence.  Tokens meet phrase tokens
-    in an equi-join; common stop words are left out of the join.
+    non-stop-word tokens present in the sentence; common stop words do not
+    count.
     """
-    ptoks = (phrases(dictionary).where(F.size("ptokens") > 1)
-             .select("skill_id", "phrase", F.explode(F.array_distinct("ptokens")).alias("tok"))
-             .where(~F.col("tok").isin(*PARTIAL_STOP_WORDS)))
-    sizes = ptoks.groupBy("skill_id", "phrase").agg(F.count(F.lit(1)).alias("_size"))
-    gated = (flagged.where(F.col("trigger") | F.col("task"))
-             .select("doc", "sent_pos", F.explode(F.array_distinct("tokens")).alias("tok")))
-    hits = (gated.join(ptoks, "tok")
-            .groupBy("doc", "sent_pos", "skill_id", "phrase")
-            .agg(F.count(F.lit(1)).alias("_hit")))
-    scored = hits.join(sizes, ["skill_id", "phrase"]).select(
-        "doc", "skill_id", (F.col("_hit") / F.col("_size")).alias("score"))
-    return scored.groupBy("doc", "skill_id").agg(F.max("score").alias("score"))
+    words = F.array_except("ptokens", F.lit(PARTIAL_STOP_WORDS))
+    wanted = (phrases(dictionary).where(F.size("ptokens") > 1).select("skill_id", words.alias("words"))
+              .where(F.size("words") > 0).distinct())
+    return _shares(flagged, wanted).groupBy("doc", "skill_id").agg(F.max("score").alias("score"))
 
 
 def union_skill_matches(flagged: DataFrame, docs: DataFrame, dictionary: DataFrame,
@@ -221,19 +236,13 @@ def union_skill_matches(flagged: DataFrame, docs: DataFrame, dictionary: DataFra
     distinct tokens of one of the skill's phrases, in any order; its score is
     the greatest such share.  A full match scores 1.
     """
-    tokens = phrases(dictionary).select("skill_id", "phrase", F.size(F.array_distinct("ptokens")).alias("_size"),
-                                        F.explode(F.array_distinct("ptokens")).alias("tok"))
-    gated = (flagged.where(F.col("trigger") | F.col("task"))
-             .select("doc", "sent_pos", F.explode(F.array_distinct("tokens")).alias("tok")))
-    partial = (gated.join(tokens, "tok").groupBy("doc", "sent_pos", "skill_id", "phrase", "_size")
-               .agg((F.count(F.lit(1)) / F.col("_size")).alias("score")).where(F.col("score") > cutoff)
-               .select("doc", "skill_id", F.lit(False).alias("full"), "score"))
+    wanted = phrases(dictionary).select("skill_id", F.array_distinct("ptokens").alias("words")).distinct()
+    partial = _shares(flagged, wanted, cutoff).select("doc", "skill_id", F.lit(False).alias("full"), "score")
     whole = match_skills_full(flagged, dictionary).select(
         "doc", "skill_id", F.lit(True).alias("full"), F.lit(1.0).alias("score"))
     both = (partial.unionByName(whole).groupBy("doc", "skill_id")
             .agg(F.max("full").alias("full"), F.max("score").alias("score")))
-    kept = filter_noise_skills(both.select("doc", "skill_id"), docs, dictionary)
-    return kept.select("doc", "skill_id").join(both, ["doc", "skill_id"])
+    return _without_noise(both, docs, dictionary).select("doc", "skill_id", "full", "score")
 
 
 def skill_names(dictionary: DataFrame) -> DataFrame:
@@ -259,10 +268,13 @@ def keep_skill(name: Column, description: Column) -> Column:
 
 def filter_noise_skills(matches: DataFrame, docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Matches with their name and type, minus blacklisted and noisy names."""
+    return _without_noise(matches, docs, dictionary).select("doc", "skill_id", "skill_name", "skill_type")
+
+
+def _without_noise(matches: DataFrame, docs: DataFrame, dictionary: DataFrame) -> DataFrame:
     named = matches.join(skill_names(dictionary), "skill_id")
     with_text = named.join(docs.select("doc", "job_description"), "doc")
-    return (with_text.where(keep_skill(F.col("skill_name"), F.col("job_description")))
-            .select("doc", "skill_id", "skill_name", "skill_type"))
+    return with_text.where(keep_skill(F.col("skill_name"), F.col("job_description")))
 
 
 def skill_lists(english_docs: DataFrame, kept: DataFrame) -> DataFrame:

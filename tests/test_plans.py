@@ -3,6 +3,8 @@ filters and column pruning reach the Parquet scan."""
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
 
@@ -59,6 +61,13 @@ def test_profile_and_dictionary_joins_are_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in matches
 
 
+@pytest.mark.parametrize("name", ["match_skills_partial", "union_skill_matches"])
+def test_partial_matches_are_not_grouped_by_sentence(spark, small_dir, name):
+    plan = plan_of(getattr(reports, name)(spark, small_dir))
+    assert "Aggregate(keys=[doc" in plan
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*sent_pos", plan)
+
+
 def test_page_scans_hold_few_pages(spark):
     from jobsight.operators import pages
     # Pages made up for this test, all in one batch.
