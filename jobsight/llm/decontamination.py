@@ -30,8 +30,8 @@ LEAST_COSINE = 0.2
 LEAST_COMMON, ANSWER_WORDS, LEAST_ANSWER = 0.6, 5, 0.4
 # Shorter items are matched exactly.
 LEAST_ITEM_WORDS = 8
-# The space is fitted on about this many documents; word weights come from all.
-FIT_DOCUMENTS = 20_000
+# Words summed up at once while the space is fitted, in whole passages: as many as a core's cache holds.
+WORDS_AT_ONCE = 32 * PASSAGE_WORDS
 # Items in memory at once; more are searched for in turns.
 ITEMS_AT_ONCE = 4096
 _SUM_BLOCKS = 256
@@ -101,21 +101,32 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def fit_space(docs: DataFrame, text: str = "text", fit_documents: int = FIT_DOCUMENTS) -> LatentSpace | None:
+def fit_space(docs: DataFrame, text: str = "text") -> LatentSpace | None:
     """The leading singular directions of the passages' TF-IDF matrix; None for a corpus without words.
 
     One pass gives each column's document frequency over all texts and the
-    product of the passage matrix's square with random vectors.  The weights
+    product of the passage matrix's square with random vectors, over all passages.  The weights
     are put in afterwards, which only changes what the random vectors were.
     """
     random = np.random.default_rng(11).normal(size=(COLUMNS, DIMENSIONS + OVERSAMPLED)).astype(np.float32)
-    share = min(1.0, fit_documents / max(1, docs.count()))
     ship_package(docs.sparkSession)
 
+    def add_passages(total: np.ndarray, held: list[np.ndarray]) -> None:
+        columns = np.concatenate(held)
+        counts = [ceil(len(part) / PASSAGE_WORDS) for part in held]
+        passage = np.concatenate([np.arange(len(part)) // PASSAGE_WORDS + end - count
+                                  for part, count, end in zip(held, counts, np.cumsum(counts), strict=True)])
+        own = np.unique(columns)
+        place = np.searchsorted(own, columns)
+        matrix = np.bincount(passage * len(own) + place, minlength=sum(counts) * len(own))
+        matrix = matrix.reshape(-1, len(own)).astype(np.float32)
+        total[own, :-2] += matrix.T @ (matrix @ random[own])
+
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, frequency = np.zeros((COLUMNS, random.shape[1] + 2), np.float32), np.zeros(COLUMNS, np.int64)
+        held, size = [], 0
         for batch in batches:
-            for value, fitting in zip(batch.column(0), batch.column(1), strict=True):
+            for value in batch.column(0):
                 columns = (_words(value.as_py()) % np.uint64(COLUMNS)).astype(np.int64)
                 if not len(columns):
                     continue
@@ -123,13 +134,14 @@ def fit_space(docs: DataFrame, text: str = "text", fit_documents: int = FIT_DOCU
                 present[columns] = True
                 frequency += present
                 total[0, -2] += 1  # documents
-                if fitting.as_py():
-                    starts = np.arange(0, len(columns), PASSAGE_WORDS)
-                    seen = np.add.reduceat(random[columns], starts, axis=0)
-                    order = np.argsort(columns, kind="stable")
-                    firsts = np.flatnonzero(np.diff(columns[order], prepend=-1))
-                    total[columns[order][firsts], :-2] += np.add.reduceat(
-                        seen[order // PASSAGE_WORDS], firsts, axis=0)
+                for start in range(0, len(columns), WORDS_AT_ONCE):
+                    held.append(columns[start:start + WORDS_AT_ONCE])
+                    size += len(held[-1])
+                    if size >= WORDS_AT_ONCE:
+                        add_passages(total, held)
+                        held, size = [], 0
+        if held:
+            add_passages(total, held)
         total[:, -1] = frequency
         parts = np.split(total, _SUM_BLOCKS)
         yield pa.RecordBatch.from_pydict({"block": range(_SUM_BLOCKS), "sums": [p.tobytes() for p in parts]},
@@ -140,8 +152,7 @@ def fit_space(docs: DataFrame, text: str = "text", fit_documents: int = FIT_DOCU
         return pa.table({"block": table["block"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
     schema = "block long, sums binary"
-    fitting = F.xxhash64(text) % 1_000_000 < share * 2_000_000 - 1_000_000
-    found = (docs.select(text, F.coalesce(fitting, F.lit(False)).alias("fitting")).mapInArrow(sums, schema)
+    found = (docs.select(text).mapInArrow(sums, schema)
              .groupBy("block").applyInArrow(add, schema).orderBy("block").toArrow())
     if not len(found):
         return None

@@ -4,6 +4,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from jobsight.llm import decontamination
 from jobsight.llm.decontamination import common_in_order, drop_contaminated, find_items
 
@@ -79,3 +81,14 @@ def test_long_and_short_items():
     other = [f"w{n}" for n in range(100)]
     texts = [other + item + other for item in items]
     assert search(items, [*texts, other, items[1][::-1]]) == {(n, n) for n in range(len(items))}
+
+
+def test_space_is_fitted_on_every_document(spark):
+    # Fifty made-up texts of own words, in 25,000 rows.
+    texts = [" ".join(f"word{n}x{k}" for k in range(5)) for n in range(50)]
+    docs = spark.range(25_000).select(F.concat_ws(" ", *[
+        F.concat(F.lit("word"), F.col("id") % 50, F.lit(f"x{k}")) for k in range(5)]).alias("text"))
+    space = decontamination.fit_space(docs)
+    for text in texts:
+        columns = decontamination._words(text) % np.uint64(decontamination.COLUMNS)
+        assert np.abs(space.weights[columns]).sum(axis=1).min() > 0
