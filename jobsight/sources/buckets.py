@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from jobsight.session import save_table
 from jobsight.sources.schemas import RAW_COLUMNS, RAW_FIELDS, _struct
 from jobsight.sources.store import list_children, new_version, read_text, write_whole
 
@@ -48,10 +47,8 @@ class BucketedTable:
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Begin the table with ``rows`` that no batch brought; its number of buckets stays."""
-        buckets = buckets or max(LEAST_BUCKETS, self.spark.sparkContext.defaultParallelism)
-        stored = rows.select(*RAW_COLUMNS, *[F.lit(v).cast("bigint").alias(c) for c, v in
-                                             (("_batch_id", None), ("_from", 0), ("_until", None))])
-        written = self._write(stored.withColumn("bucket", _bucket(buckets)).repartition("bucket"))
+        buckets = buckets or self._new_buckets()
+        written = self._write(_first_rows(rows).withColumn("bucket", _bucket(buckets)).repartition("bucket"))
         self._log(0, {"buckets": buckets, "before": written, "steps": 0, "batches": [], "progress": {}})
 
     def version(self) -> str:
@@ -59,8 +56,8 @@ class BucketedTable:
         return self._logs()[-1]
 
     def progress(self) -> dict:
-        """What the folds so far noted for a restart."""
-        return self._read_log(self.version())["progress"]
+        """What the folds so far noted for a restart; nothing for a table that does not exist yet."""
+        return self._read_log(self.version())["progress"] if self.exists() else {}
 
     def snapshots(self) -> list[Snapshot]:
         """All snapshots, in the order in which they were made."""
@@ -82,30 +79,43 @@ class BucketedTable:
         there = (F.col("_from") <= snapshot.step) & (F.col("_until").isNull() | (F.col("_until") > snapshot.step))
         return self._folders(snapshot.folders).where(there).select(*RAW_COLUMNS)
 
-    def fold(self, rows: DataFrame, progress: dict, whole: bool = False) -> None:
+    def fold(self, rows: DataFrame, progress: dict, whole: bool = False, first: DataFrame | None = None) -> None:
         """Fold in ``rows`` of any load batches (``batch_id``), and make a snapshot for each batch.
 
         A link keeps the rows of its greatest batch, whatever order batches
         arrive in, and rows without a link all stay.  More rows of a batch seen
         before are added to it, or take their links' place if batches always come
-        ``whole``.  ``progress`` is noted with the snapshots.
+        ``whole``.  ``progress`` is noted with the snapshots.  A table that does
+        not exist yet begins with the rows ``first``, which are written together
+        with the batches.  ``rows`` are read several times.
         """
-        last = self._read_log(self.version())
-        buckets, now, steps = self._read_log(self._logs()[0])["buckets"], self._now(), last.get("steps", 0) + len(last["batches"])
-        arrived = save_table(rows.select(*RAW_COLUMNS, F.col("batch_id").alias("_batch_id")))
+        new = not self.exists()
+        if new:
+            buckets, now, steps = self._new_buckets(), {}, 0
+        else:
+            last = self._read_log(self.version())
+            buckets, now, steps = self._read_log(self._logs()[0])["buckets"], self._now(), last.get("steps", 0) + len(last["batches"])
+        arrived = rows.select(*RAW_COLUMNS, F.col("batch_id").alias("_batch_id"))
         batches = sorted(row[0] for row in arrived.select("_batch_id").distinct().collect())  # their numbers alone
         step_of = self.spark.createDataFrame(
             [(batch_id, step) for step, batch_id in enumerate(batches, steps + 1)], "_batch_id long, _from long")
-        touched = [str(row[0]) for row in arrived.select(_bucket(buckets)).distinct().collect()]
-        every = self._present({b: now[b] for b in touched if b in now}).unionByName(
+        if new:
+            present = _first_rows(first)
+        else:
+            touched = [str(row[0]) for row in arrived.select(_bucket(buckets)).distinct().collect()]
+            present = self._present({b: now[b] for b in touched if b in now})
+        every = present.unionByName(
             arrived.join(F.broadcast(step_of), "_batch_id").withColumn("_until", F.lit(None).cast("long")))
         dealt = every.withColumn("bucket", _bucket(buckets)).repartition("bucket")
         # A row that comes after a greater batch of its link is in no snapshot.
         written = self._write(dealt.withColumn("_until", _replaced(steps, whole)).where("_until IS NULL OR _until > _from"))
-        self._log(len(self._logs()), {
-            "before": now, "steps": steps, "progress": self.progress() | progress,
-            # The new folders hold the rows of all these batches.
-            "batches": [(batch_id, {} if at else written) for at, batch_id in enumerate(batches)]})
+        # The new folders hold the rows of all these batches, and those that a new table begins with.
+        self._log(len(self._logs()), ({"buckets": buckets} if new else {}) | {
+            "before": written if new else now, "steps": steps, "progress": self.progress() | progress,
+            "batches": [(batch_id, {} if at or new else written) for at, batch_id in enumerate(batches)]})
+
+    def _new_buckets(self) -> int:
+        return max(LEAST_BUCKETS, self.spark.sparkContext.defaultParallelism)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows by ``bucket``; returns the folder of each."""
@@ -141,6 +151,12 @@ class BucketedTable:
         write_whole(self.spark, f"{self.root}/log/{number:010}.json", json.dumps(log))
 
 
+def _first_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are stored when no batch brought them."""
+    return rows.select(*RAW_COLUMNS, *[F.lit(v).cast("bigint").alias(c) for c, v in
+                                       (("_batch_id", None), ("_from", 0), ("_until", None))])
+
+
 def _loose() -> Column:
     """Sets rows without a link apart, as they have nothing in common; NULL for others."""
     return F.when(F.col("job_link").isNull(), F.xxhash64(*RAW_COLUMNS, "_batch_id"))

@@ -150,6 +150,22 @@ def test_many_batches_at_once_store_each_row_once(spark, scratch_dir):
     assert [table.read(s).count() for s in snapshots] == [10] * 9
 
 
+def test_first_batches_and_what_they_meet_are_stored_once(spark, scratch_dir):
+    # Ten links in the table and eight batches that bring them again, made up for this test.
+    loads = spark.range(80).select(
+        *[(F.concat(F.lit("link"), F.col("id") % 10) if c == "job_link" else F.lit(None)).cast(t).alias(c)
+          for c, t in RAW_FIELDS], (F.floor(F.col("id") / 10) + 1).alias("batch_id"),
+        F.lit(None).cast("timestamp").alias("loaded_at"))
+    raw, landing = loads.where("batch_id = 1").select(*RAW_COLUMNS), os.path.join(scratch_dir, "landing")
+    loads.write.parquet(landing)
+    store = os.path.join(scratch_dir, "store")
+    assert ingest.incremental_ingest(spark, raw, landing, store, os.path.join(scratch_dir, "ckpt")).count() == 10
+    assert spark.read.option("recursiveFileLookup", True).parquet(os.path.join(store, "data")).count() == 10 + 80
+    table = BucketedTable(spark, store)
+    assert rows(table.read(table.snapshots()[0])) == rows(raw)
+    assert [table.read(s).count() for s in table.snapshots()] == [10] * 9
+
+
 def test_live_star_follows_the_batches(spark, odd_dir):
     facts = reports.live_star_schema(spark, odd_dir)
     final = reports.incremental_ingest(spark, odd_dir)
