@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.operators import language, pages, salaries, skills, star, titles
+from jobsight.session import save_table
 from jobsight.sources import store
 from jobsight.sources.buckets import BucketedTable
 from jobsight.sources.tables import read_table, table_path
@@ -61,13 +62,12 @@ def _days_postings(spark: SparkSession, tables_dir: str, out_root: str, run_date
         local = salaries.localize_salaries(stats, salaries.latest_ppp(salaries.ppp_series(t("ppp_payloads"))))
         priced = store.publish(salaries.attach_salaries(scraped, matches, local), out_root, f"priced_{name}")
     raw = BucketedTable(spark, f"{out_root}/raw_postings")
-    if not raw.exists():
-        raw.create(t("raw_postings"))
     if raw.progress().get(str(day or "all")) != inputs:
         enriched = skills.enrich(priced, t("skill_phrases"), t("word_lexicon"),
                                  language.load_profiles(t("language_profiles")))
         batch = F.date_format("day", "yyyyMMdd").cast("long").alias("batch_id")
-        raw.fold(enriched.join(links.select("job_link", batch), "job_link"), {str(day or "all"): inputs}, whole=True)
+        raw.fold(save_table(enriched.join(links.select("job_link", batch), "job_link")), {str(day or "all"): inputs},
+                 whole=True, first=t("raw_postings"))
     publish_star_of(raw, f"{out_root}/star", run_date)
     return links, priced, raw
 

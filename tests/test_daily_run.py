@@ -76,6 +76,8 @@ def test_days_add_up_and_a_stopped_run_is_completed(spark, small_dir, scratch_di
 def test_all_days_equal_one_after_the_other(spark, small_dir, scratch_dir):
     report = pipeline.run_all_days(spark, small_dir, os.path.join(scratch_dir, "all"), RUN_DATE).orderBy("day").collect()
     table = BucketedTable(spark, os.path.join(scratch_dir, "all", "raw_postings"))
+    # What the table began with is written together with the days, not before them.
+    assert len(os.listdir(os.path.join(table.root, "data"))) == 1
     snapshots = {s.batch_id: s for s in table.snapshots()}
     listing, known = read_table(spark, small_dir, "listing_pages"), links_of(read_table(spark, small_dir, "raw_postings"))
     stored, fetched = len(known), links_of(read_table(spark, small_dir, "detail_pages").where("status = 200 AND html IS NOT NULL")
