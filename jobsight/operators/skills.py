@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import WS, md5_hex, strip_ws
 from jobsight.operators.language import doc_languages
-from jobsight.session import save_table, spread
+from jobsight.session import save_table, task_slots
 from jobsight.sources.schemas import RAW_FIELDS
 
 # Seed words whose vectors define trigger sentences.
@@ -57,8 +57,9 @@ def documents(postings: DataFrame) -> DataFrame:
     """Distinct non-NULL descriptions keyed by their MD5 (``doc``)."""
     keyed = (postings.where(F.col("job_description").isNotNull())
              .select(md5_hex(F.col("job_description")).alias("doc"), "job_description"))
-    # Deduplicate first (combined map-side), then spread only distinct texts.
-    return spread(keyed.dropDuplicates(["doc"]), "doc")
+    # Deduplicate first (combined map-side), then deal only distinct texts.  A text makes hundreds of rows of words
+    # and skills, so tasks are small; with as many as the shuffle before has, Spark would keep its few large ones.
+    return keyed.dropDuplicates(["doc"]).repartition(2 * task_slots(postings.sparkSession), "doc")
 
 
 def sentence_split(text: Column) -> Column:

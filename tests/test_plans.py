@@ -75,3 +75,11 @@ def test_page_scans_hold_few_pages(spark):
     scanned = list(pages._detail_scanner(iter([batch])))
     assert max(map(len, scanned)) <= pages.PAGES_AT_ONCE
     assert pd.concat(scanned)["page_id"].tolist() == list(range(1000))
+
+
+def test_texts_are_dealt_to_more_tasks_than_a_shuffle(spark, small_dir, monkeypatch):
+    from jobsight.operators import skills
+    # As many tasks as a shuffle has: Spark would leave out dealing to no more than these.
+    monkeypatch.setattr("jobsight.session.task_slots", lambda _: 8)
+    monkeypatch.setattr(skills, "task_slots", lambda _: 8, raising=False)
+    assert "REPARTITION_BY_NUM" in plan_of(reports.match_skills_partial(spark, small_dir))
