@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.operators.skills import tokenize
-from jobsight.session import save_table
+from jobsight.session import save_table, task_slots
 
 # BM25: how fast repeats of a word stop counting, and how much long texts are held back.
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
+# A task scores about this many postings, as each makes a row for every query that shares a word with it.
+POSTINGS_AT_ONCE = 5000
 # Stands in every text once, so that texts without any word searched for are counted too.
 ANY_TEXT = ""
 
@@ -52,11 +56,12 @@ def ranked_search(scraped: DataFrame, queries: DataFrame, n: int = 20) -> DataFr
     holding = index.select("length", F.explode("found.token").alias("token"))
     texts, mean_length = holding.where(F.col("token") == ANY_TEXT).agg(F.count(F.lit(1)), F.avg("length")).first()
     rarity = F.log(1 + (F.lit(texts) - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
-    weights = (asked.join(holding.groupBy("token").agg(F.count(F.lit(1)).alias("texts")), "token")
-               .select("query", "token", rarity.alias("rarity")))
+    # Written for the same reason as the words: weights go to the postings, whose scores then never move.
+    weights = save_table(asked.join(holding.groupBy("token").agg(F.count(F.lit(1)).alias("texts")), "token")
+                         .select("query", "token", rarity.alias("rarity")))
     times = F.col("word.times")
     held_back = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean_length))
-    scores = (index.repartition("job_link")
+    scores = (index.repartition(max(task_slots(scraped.sparkSession), ceil(texts / POSTINGS_AT_ONCE)), "job_link")
               .select("job_link", "length", F.explode("found").alias("word"))
               .select("job_link", F.col("word.token").alias("token"),
                       ((SATURATION + 1) * times / (times + held_back)).alias("weight"))

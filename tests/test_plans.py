@@ -83,3 +83,9 @@ def test_texts_are_dealt_to_more_tasks_than_a_shuffle(spark, small_dir, monkeypa
     monkeypatch.setattr("jobsight.session.task_slots", lambda _: 8)
     monkeypatch.setattr(skills, "task_slots", lambda _: 8, raising=False)
     assert "REPARTITION_BY_NUM" in plan_of(reports.match_skills_partial(spark, small_dir))
+
+
+def test_scores_of_a_search_stay_with_their_posting(spark, small_dir):
+    plan = plan_of(reports.ranked_search(spark, small_dir))
+    assert "REPARTITION_BY_NUM" in plan and "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
