@@ -22,7 +22,7 @@ from jobsight.functions.html import (
 )
 from jobsight.session import prepare_workers, save_table, spread_narrow
 from jobsight.functions.text import (
-    HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text,
+    HTML_TEXT_REPAIRS, absolute_url, is_blank, normalize_text, normalized,
 )
 
 # Prefix given to site-relative links.
@@ -172,10 +172,15 @@ def description_cascade(scanned: DataFrame) -> DataFrame:
     return scanned.select("url", tier().alias("tier"))
 
 
+def _plain_text(fragment: str | None) -> str:
+    lines = html_text_lines(normalized(fragment or ""))
+    return normalized(lines, HTML_TEXT_REPAIRS)
+
+
 @F.pandas_udf(StringType())
-def html_lines(texts: pd.Series) -> pd.Series:
-    """Text nodes of each HTML fragment, one per line ('' for NULL or empty)."""
-    return texts.map(html_text_lines, na_action=None)
+def plain_text(fragments: pd.Series) -> pd.Series:
+    """Clean text of each HTML fragment, text nodes one per line ('' for NULL or empty)."""
+    return fragments.map(_plain_text, na_action=None)
 
 
 def description_text(scanned: DataFrame) -> Column:
@@ -183,14 +188,13 @@ def description_text(scanned: DataFrame) -> Column:
 
     The tier's text is repaired and normalised, then read as HTML once more
     (text nodes one per line) and given the short repair list, NFKC and
-    whitespace rules again.
+    whitespace rules again.  All of it is one Python function, as every
+    further one in a row takes a worker of its own in each task.
     """
-    raw = (F.when(F.col("has_jsonld"), F.col("jsonld_description"))
-           .when(F.col("tier2_text").isNotNull(), F.col("tier2_text"))
-           .when(F.col("tier3_text").isNotNull(), F.col("tier3_text"))
-           .otherwise(F.col("tier4_text")))
-    lines = html_lines(normalize_text(raw))
-    return F.coalesce(normalize_text(lines, HTML_TEXT_REPAIRS, r"\n\s*\n+"), F.lit(""))
+    return plain_text(F.when(F.col("has_jsonld"), F.col("jsonld_description"))
+                      .when(F.col("tier2_text").isNotNull(), F.col("tier2_text"))
+                      .when(F.col("tier3_text").isNotNull(), F.col("tier3_text"))
+                      .otherwise(F.col("tier4_text")))
 
 
 def html_to_text(scanned: DataFrame) -> DataFrame:

@@ -89,3 +89,8 @@ def test_scores_of_a_search_stay_with_their_posting(spark, small_dir):
     plan = plan_of(reports.ranked_search(spark, small_dir))
     assert "REPARTITION_BY_NUM" in plan and "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_scraped_fields_take_one_python_worker_a_task(spark, small_dir):
+    # Python functions in a row would each hold a worker for as long as the task runs.
+    assert plan_of(reports.scrape_postings(spark, small_dir)).count("ArrowEvalPython") == 1

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from jobsight.functions.text import (
-    absolute_url, collapse_ws, normalize_text, skill_items, split_location, strip_ws,
+    HTML_TEXT_REPAIRS, MOJIBAKE_REPAIRS, WHITESPACE_CHARS, absolute_url, collapse_ws, normalize_text,
+    normalized, skill_items, split_location, strip_ws,
 )
 
 
@@ -24,6 +25,16 @@ def test_normalize_keeps_null_and_empty(spark):
     assert one(spark, normalize_text(F.col("v")), "") == ""
 
 
+def test_one_value_is_normalized_like_a_column(spark):
+    # Deliberately corrupted text, made up for the test.
+    texts = ["".join(f"a{c}{c}b\n{c}\n{c}\n" for c in WHITESPACE_CHARS), " \x1f\ufb01 \t x\u2028\n\n ",
+             "".join(bad + " " for bad, _ in MOJIBAKE_REPAIRS), " ", "\n \x1c\n"]
+    rows = spark.createDataFrame([(text,) for text in texts], "v string")
+    for repairs in (MOJIBAKE_REPAIRS, HTML_TEXT_REPAIRS):
+        found = rows.select("v", normalize_text(F.col("v"), repairs).alias("r")).collect()
+        assert {r.v: r.r for r in found} == {text: normalized(text, repairs) for text in texts}
+
+
 def test_broken_en_dash_follows_the_fixed_order(spark):
     # Made-up broken text.
     # The third repair is a prefix of the en-dash key, so it wins.
